@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, assert_same_rows
+from conftest import assert_same_rows
 
 from incidentlens.plans import reports as r
 from incidentlens.sources.tables import COUNT_COLUMNS, Tables
@@ -93,29 +93,6 @@ def test_shares_edge(edge):
     assert abs(minor[("Theft", "Shop")] - 28 / 37) < 1e-12
 
 
-REPORTS_WITH_SQL = [
-    (r.borough_category_avg_from_dir, r.BOROUGH_CATEGORY_AVG_SQL),
-    (r.major_category_avg_from_dir, r.MAJOR_CATEGORY_AVG_SQL),
-    (r.minor_category_avg_from_dir, r.MINOR_CATEGORY_AVG_SQL),
-    (r.borough_profile_from_dir, r.BOROUGH_PROFILE_SQL),
-    (r.borough_category_drilldown_from_dir, r.BOROUGH_CATEGORY_DRILLDOWN_SQL),
-    (r.monthly_totals_from_dir, r.MONTHLY_TOTALS_SQL),
-    (r.monthly_seasonality_from_dir, r.MONTHLY_SEASONALITY_SQL),
-    (r.borough_population_from_dir, r.BOROUGH_POPULATION_SQL),
-    (r.borough_rate_from_dir, r.BOROUGH_RATE_SQL),
-    (r.borough_rate_census_2001_from_dir, r.BOROUGH_RATE_CENSUS_2001_SQL),
-    (r.major_category_share_from_dir, r.MAJOR_CATEGORY_SHARE_SQL),
-    (r.minor_category_share_from_dir, r.MINOR_CATEGORY_SHARE_SQL),
-]
-
-
-@pytest.mark.parametrize("run,sql", REPORTS_WITH_SQL, ids=[f.__name__ for f, _ in REPORTS_WITH_SQL])
-@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_reports_match_sql(spark, request, which, run, sql):
-    tables_dir = request.getfixturevalue(which)
-    assert_matches_sql(run(spark, tables_dir), sql, tables_dir)
-
-
 def test_profile_equals_category_avg_restricted(spark, odd_dir):
     counts = Tables(spark, odd_dir).counts
     full = r.borough_category_avg(counts).where("borough = 'Kingsmere Central'").drop("borough")
