@@ -1,0 +1,29 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_checked_lookup(
+    big: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` to ``lookup``, broadcasting ``lookup`` only if it has at most ``max_rows`` rows.
+
+    The row count is one small job over the (narrow) lookup side. A broadcast avoids shuffling
+    ``big`` and makes a hot key harmless; above the limit the join is left to Spark, whose
+    adaptive execution splits skewed partitions of ``big``.
+    """
+    small_enough = lookup.limit(max_rows + 1).count() <= max_rows
+    side = F.broadcast(lookup) if small_enough else lookup
+    return big.join(side, list(on), how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_matches_sql
 
-from incidentlens.plans import areas, breakdowns, rankings, reports, trends
+from incidentlens.plans import areas, audits, breakdowns, rankings, reports, revisions, trends, uploads
 
 CASES = [
     (reports.borough_category_avg_from_dir, reports.BOROUGH_CATEGORY_AVG_SQL),
@@ -52,6 +52,24 @@ CASES = [
     (rankings.monthly_totals_chronological_from_dir, rankings.MONTHLY_TOTALS_CHRONOLOGICAL_SQL),
     (rankings.monthly_seasonality_ordered_from_dir, rankings.MONTHLY_SEASONALITY_ORDERED_SQL),
     (rankings.borough_rate_ranking_from_dir, rankings.BOROUGH_RATE_RANKING_SQL),
+    (audits.duplicate_fact_rows_from_dir, audits.DUPLICATE_FACT_ROWS_SQL),
+    (audits.column_null_profile_from_dir, audits.COLUMN_NULL_PROFILE_SQL),
+    (audits.label_variants_from_dir, audits.LABEL_VARIANTS_SQL),
+    (audits.area_borough_conflicts_from_dir, audits.AREA_BOROUGH_CONFLICTS_SQL),
+    (audits.category_mapping_conflicts_from_dir, audits.CATEGORY_MAPPING_CONFLICTS_SQL),
+    (audits.census_coverage_gaps_from_dir, audits.CENSUS_COVERAGE_GAPS_SQL),
+    (audits.census_duplicate_codes_from_dir, audits.CENSUS_DUPLICATE_CODES_SQL),
+    (audits.late_arrivals_audit_from_dir, audits.LATE_ARRIVALS_AUDIT_SQL),
+    (audits.year_coverage_from_dir, audits.YEAR_COVERAGE_SQL),
+    (audits.fact_quarantine_from_dir, audits.FACT_QUARANTINE_SQL),
+    (revisions.apply_count_revisions_from_dir, revisions.APPLY_COUNT_REVISIONS_SQL),
+    (revisions.revision_conflicts_from_dir, revisions.REVISION_CONFLICTS_SQL),
+    (revisions.major_category_avg_as_of_from_dir, revisions.MAJOR_CATEGORY_AVG_AS_OF_SQL),
+    (uploads.parse_incident_uploads_from_dir, uploads.PARSE_INCIDENT_UPLOADS_SQL),
+    (uploads.upload_quarantine_from_dir, uploads.UPLOAD_QUARANTINE_SQL),
+    (uploads.upload_delivery_summary_from_dir, uploads.UPLOAD_DELIVERY_SUMMARY_SQL),
+    (uploads.incremental_upload_load_from_dir, uploads.INCREMENTAL_UPLOAD_LOAD_SQL),
+    (audits.dedupe_incident_counts_from_dir, audits.DEDUPE_INCIDENT_COUNTS_SQL),
 ]
 
 
