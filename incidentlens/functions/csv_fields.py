@@ -24,9 +24,13 @@ def quote_count(text: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """struct(fields array<string>, unclosed boolean): raw fields, quotes still in place."""
+    """Raw fields of a line (quotes still in place), split at commas outside double quotes.
+
+    Lines without a quote, the common case, take a plain ``split``; only lines holding a
+    quote go through the merge, which Spark evaluates without code generation.
+    """
     pieces = F.split(text, ",", -1)
-    start = F.struct(F.array().cast("array<string>").alias("fields"), F.lit(False).alias("unclosed"))
+    start = F.struct(F.array().cast("array<string>").alias("fields"), F.lit(False).alias("open"))
 
     def step(acc: Column, piece: Column) -> Column:
         odd = (quote_count(piece) % 2) == 1
@@ -36,10 +40,16 @@ def split_fields(text: Column) -> Column:
             F.array(F.concat(F.element_at(fields, -1), F.lit(","), piece)),
         )
         return F.when(
-            acc["unclosed"], F.struct(merged.alias("fields"), (acc["unclosed"] != odd).alias("unclosed"))
-        ).otherwise(F.struct(F.concat(fields, F.array(piece)).alias("fields"), odd.alias("unclosed")))
+            acc["open"], F.struct(merged.alias("fields"), (acc["open"] != odd).alias("open"))
+        ).otherwise(F.struct(F.concat(fields, F.array(piece)).alias("fields"), odd.alias("open")))
+
+    merged_fields = F.aggregate(pieces, start, step, lambda acc: acc["fields"])
+    return F.when(F.instr(text, QUOTE) == 0, pieces).otherwise(merged_fields)
+
 
-    return F.aggregate(pieces, start, step)
+def has_unclosed_quote(text: Column) -> Column:
+    """True when a quote is still open at the end of the line (an odd number of quotes)."""
+    return (quote_count(text) % 2) == 1
 
 
 def unquote(field: Column) -> Column:
@@ -49,9 +59,10 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(field)
 
 
-def field_values(raw_fields: Column) -> Column:
-    """Unquoted field values, with empty fields as null."""
-    return F.transform(raw_fields, lambda f: F.nullif(unquote(f), F.lit("")))
+def field_value(raw_fields: Column, position: Column) -> Column:
+    """The unquoted value at a 1-based position (null if absent or empty)."""
+    raw = F.when(position > 0, F.try_element_at(raw_fields, position))
+    return F.nullif(unquote(raw), F.lit(""))
 
 
 def is_int32_text(text: Column) -> Column:

@@ -107,10 +107,11 @@ def borough_rate(
     is truncated twice, as in the published report.
     """
     incidents = rollup_sum(borough_category_avg(counts), "borough", "avgCrimesPerYear", "avgCrimesPerYear")
-    return _rate(incidents, borough_population(counts, census, census_column))
+    return rate_per_hundred(incidents, borough_population(counts, census, census_column))
 
 
-def _rate(incidents: DataFrame, population: DataFrame) -> DataFrame:
+def rate_per_hundred(incidents: DataFrame, population: DataFrame) -> DataFrame:
+    """Join per-district incidents and residents; rate = incidents / residents * 100, truncated."""
     joined = incidents.join(population, "borough", "inner")
     return joined.select(
         "borough",

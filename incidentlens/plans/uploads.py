@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from incidentlens.functions.csv_fields import (
     drop_one_trailing_cr,
-    field_values,
+    field_value,
+    has_unclosed_quote,
     is_int32_text,
     split_fields,
     unquote,
@@ -41,7 +42,7 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
     A few integers per delivery, so the table stays small however many lines a delivery has.
     """
     header = lines.where(F.col("line_no") == 1).select(*DELIVERY, drop_one_trailing_cr(F.col("line")).alias("text"))
-    names = F.transform(split_fields(F.col("text"))["fields"], unquote)
+    names = F.transform(split_fields(F.col("text")), unquote)
     named = header.select(*DELIVERY, names.alias("names"))
     return named.select(
         *DELIVERY,
@@ -60,21 +61,19 @@ def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         headers = delivery_headers(lines)
     text = drop_one_trailing_cr(F.col("line"))
     prepared = lines.select(*DELIVERY, "line_no", text.alias("line"))
-    split = split_fields(F.col("line"))
     data = prepared.where((F.col("line_no") != 1) & (F.col("line") != "")).select(
-        "*", field_values(split["fields"]).alias("_values"), split["unclosed"].alias("_unclosed")
+        "*", split_fields(F.col("line")).alias("_fields"), has_unclosed_quote(F.col("line")).alias("_unclosed")
     )
     bound = join_checked_lookup(data, headers, DELIVERY, "left")
 
     def field(name: str):
-        pos = F.col(f"pos_{name}")
-        return F.when(pos > 0, F.try_element_at("_values", pos))
+        return field_value(F.col("_fields"), F.col(f"pos_{name}"))
 
     numbers_ok = None
     for name in NUMBER_FIELDS:
         ok = is_int32_text(field(name))
         numbers_ok = ok if numbers_ok is None else numbers_ok & ok
-    count_ok = (~F.col("_unclosed")) & F.col("header_fields").isNotNull() & (F.size("_values") == F.col("header_fields"))
+    count_ok = (~F.col("_unclosed")) & F.col("header_fields").isNotNull() & (F.size("_fields") == F.col("header_fields"))
     reason = F.when(~count_ok, F.lit("field_count")).when(~numbers_ok, F.lit("bad_number"))
     judged_data = bound.select(
         *DELIVERY, "line_no", "line",

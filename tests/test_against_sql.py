@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_matches_sql
 
-from incidentlens.plans import areas, audits, breakdowns, rankings, reports, revisions, trends, uploads
+from incidentlens.plans import areas, audits, batch_job, breakdowns, rankings, reports, revisions, trends, uploads
 
 CASES = [
     (reports.borough_category_avg_from_dir, reports.BOROUGH_CATEGORY_AVG_SQL),
@@ -70,6 +70,8 @@ CASES = [
     (uploads.upload_delivery_summary_from_dir, uploads.UPLOAD_DELIVERY_SUMMARY_SQL),
     (uploads.incremental_upload_load_from_dir, uploads.INCREMENTAL_UPLOAD_LOAD_SQL),
     (audits.dedupe_incident_counts_from_dir, audits.DEDUPE_INCIDENT_COUNTS_SQL),
+    (batch_job.crime_reports_batch_from_dir, batch_job.CRIME_REPORTS_BATCH_SQL),
+    (batch_job.crime_reports_from_uploads_from_dir, batch_job.CRIME_REPORTS_FROM_UPLOADS_SQL),
 ]
 
 
