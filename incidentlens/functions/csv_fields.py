@@ -24,10 +24,11 @@ def quote_count(text: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Raw fields of a line (quotes still in place), split at commas outside double quotes.
+    """Field values of a line, split at commas outside double quotes and unquoted.
 
-    Lines without a quote, the common case, take a plain ``split``; only lines holding a
-    quote go through the merge, which Spark evaluates without code generation.
+    Lines without a quote, the common case, take a plain ``split`` (nothing to unquote); only
+    lines holding a quote go through the merge and unquoting, which Spark evaluates without
+    code generation.
     """
     pieces = F.split(text, ",", -1)
     start = F.struct(F.array().cast("array<string>").alias("fields"), F.lit(False).alias("open"))
@@ -43,7 +44,7 @@ def split_fields(text: Column) -> Column:
             acc["open"], F.struct(merged.alias("fields"), (acc["open"] != odd).alias("open"))
         ).otherwise(F.struct(F.concat(fields, F.array(piece)).alias("fields"), odd.alias("open")))
 
-    merged_fields = F.aggregate(pieces, start, step, lambda acc: acc["fields"])
+    merged_fields = F.aggregate(pieces, start, step, lambda acc: F.transform(acc["fields"], unquote))
     return F.when(F.instr(text, QUOTE) == 0, pieces).otherwise(merged_fields)
 
 
@@ -59,10 +60,9 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(field)
 
 
-def field_value(raw_fields: Column, position: Column) -> Column:
-    """The unquoted value at a 1-based position (null if absent or empty)."""
-    raw = F.when(position > 0, F.try_element_at(raw_fields, position))
-    return F.nullif(unquote(raw), F.lit(""))
+def field_value(values: Column, position: Column) -> Column:
+    """The value at a 1-based position of :func:`split_fields`; null if absent or empty."""
+    return F.nullif(F.when(position > 0, F.try_element_at(values, position)), F.lit(""))
 
 
 def is_int32_text(text: Column) -> Column:

@@ -22,7 +22,6 @@ from incidentlens.functions.csv_fields import (
     has_unclosed_quote,
     is_int32_text,
     split_fields,
-    unquote,
 )
 from incidentlens.operators.joins import join_checked_lookup
 from incidentlens.session import new_scratch_path
@@ -42,7 +41,7 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
     A few integers per delivery, so the table stays small however many lines a delivery has.
     """
     header = lines.where(F.col("line_no") == 1).select(*DELIVERY, drop_one_trailing_cr(F.col("line")).alias("text"))
-    names = F.transform(split_fields(F.col("text")), unquote)
+    names = split_fields(F.col("text"))
     named = header.select(*DELIVERY, names.alias("names"))
     return named.select(
         *DELIVERY,
@@ -65,22 +64,25 @@ def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         "*", split_fields(F.col("line")).alias("_fields"), has_unclosed_quote(F.col("line")).alias("_unclosed")
     )
     bound = join_checked_lookup(data, headers, DELIVERY, "left")
-
-    def field(name: str):
-        return field_value(F.col("_fields"), F.col(f"pos_{name}"))
-
-    numbers_ok = None
-    for name in NUMBER_FIELDS:
-        ok = is_int32_text(field(name))
-        numbers_ok = ok if numbers_ok is None else numbers_ok & ok
+    # Extract each field once; the checks below then read plain columns, which keeps the
+    # generated code small and evaluates every field a single time.
     count_ok = (~F.col("_unclosed")) & F.col("header_fields").isNotNull() & (F.size("_fields") == F.col("header_fields"))
-    reason = F.when(~count_ok, F.lit("field_count")).when(~numbers_ok, F.lit("bad_number"))
-    judged_data = bound.select(
+    extracted = bound.select(
+        *DELIVERY, "line_no", "line", count_ok.alias("_count_ok"),
+        *[field_value(F.col("_fields"), F.col(f"pos_{f}")).alias(f) for f in STANDARD_FIELDS],
+    )
+    numbers_ok = is_int32_text(F.col(NUMBER_FIELDS[0]))
+    for name in NUMBER_FIELDS[1:]:
+        numbers_ok = numbers_ok & is_int32_text(F.col(name))
+    with_reason = extracted.withColumn(
+        "reason", F.when(~F.col("_count_ok"), F.lit("field_count")).when(~numbers_ok, F.lit("bad_number"))
+    )
+    judged_data = with_reason.select(
         *DELIVERY, "line_no", "line",
-        F.when(reason.isNull(), F.lit("good")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
-        *[field(f).alias(f) for f in TEXT_FIELDS],
-        *[field(f).cast("int").alias(f) for f in NUMBER_FIELDS],
+        F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("rejected")).alias("status"),
+        "reason",
+        *TEXT_FIELDS,
+        *[F.col(f).try_cast("int").alias(f) for f in NUMBER_FIELDS],
     )
     others = prepared.where((F.col("line_no") == 1) | (F.col("line") == "")).select(
         *DELIVERY, "line_no", "line",
