@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_matches_sql
 
-from incidentlens.plans import areas, audits, batch_job, breakdowns, rankings, reports, revisions, trends, uploads
+from incidentlens.plans import areas, audits, batch_job, breakdowns, job_steps, rankings, reports, revisions, trends, uploads
 
 CASES = [
     (reports.borough_category_avg_from_dir, reports.BOROUGH_CATEGORY_AVG_SQL),
@@ -72,6 +72,32 @@ CASES = [
     (audits.dedupe_incident_counts_from_dir, audits.DEDUPE_INCIDENT_COUNTS_SQL),
     (batch_job.crime_reports_batch_from_dir, batch_job.CRIME_REPORTS_BATCH_SQL),
     (batch_job.crime_reports_from_uploads_from_dir, batch_job.CRIME_REPORTS_FROM_UPLOADS_SQL),
+    (job_steps.csv_scan_inferred_from_dir, job_steps.CSV_SCAN_INFERRED_SQL),
+    (job_steps.source_facts_from_dir, job_steps.SOURCE_FACTS_SQL),
+    (job_steps.source_months_from_dir, job_steps.SOURCE_MONTHS_SQL),
+    (job_steps.source_population_from_dir, job_steps.SOURCE_POPULATION_SQL),
+    (job_steps.csv_sink_single_from_dir, job_steps.CSV_SINK_SINGLE_SQL),
+    (job_steps.project_columns_from_dir, job_steps.PROJECT_COLUMNS_SQL),
+    (job_steps.rename_column_from_dir, job_steps.RENAME_COLUMN_SQL),
+    (job_steps.derive_column_from_dir, job_steps.DERIVE_COLUMN_SQL),
+    (job_steps.alias_qualified_from_dir, job_steps.ALIAS_QUALIFIED_SQL),
+    (job_steps.filter_equals_from_dir, job_steps.FILTER_EQUALS_SQL),
+    (job_steps.filter_conjunction_from_dir, job_steps.FILTER_CONJUNCTION_SQL),
+    (job_steps.join_month_lookup_from_dir, job_steps.JOIN_MONTH_LOOKUP_SQL),
+    (job_steps.join_area_population_from_dir, job_steps.JOIN_AREA_POPULATION_SQL),
+    (job_steps.join_aggregates_from_dir, job_steps.JOIN_AGGREGATES_SQL),
+    (job_steps.group_sum_from_dir, job_steps.GROUP_SUM_SQL),
+    (job_steps.group_avg_from_dir, job_steps.GROUP_AVG_SQL),
+    (job_steps.group_count_from_dir, job_steps.GROUP_COUNT_SQL),
+    (job_steps.distinct_keys_from_dir, job_steps.DISTINCT_KEYS_SQL),
+    (job_steps.period_average_from_dir, job_steps.PERIOD_AVERAGE_SQL),
+    (job_steps.reaggregate_sum_from_dir, job_steps.REAGGREGATE_SUM_SQL),
+    (job_steps.sort_ascending_from_dir, job_steps.SORT_ASCENDING_SQL),
+    (job_steps.sort_descending_from_dir, job_steps.SORT_DESCENDING_SQL),
+    (job_steps.sort_chronological_from_dir, job_steps.SORT_CHRONOLOGICAL_SQL),
+    (job_steps.top_k_from_dir, job_steps.TOP_K_SQL),
+    (job_steps.cast_truncate_from_dir, job_steps.CAST_TRUNCATE_SQL),
+    (job_steps.percent_ratio_from_dir, job_steps.PERCENT_RATIO_SQL),
 ]
 
 
