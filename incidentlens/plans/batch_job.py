@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,8 +88,12 @@ def write_reports(built: dict[str, DataFrame], output_dir: str, overwrite: bool
     """Write every report under ``output_dir``; return (report, rows) read back from the files."""
     spark = next(iter(built.values())).sparkSession
     out = output_dir.rstrip("/")
-    for name in REPORT_NAMES:
-        write_report_csv(built[name], f"{out}/{name}", overwrite=overwrite)
+    # The reports are independent small jobs; submitting them together lets the scheduler run
+    # their tasks side by side instead of paying each job's latency in turn.
+    with ThreadPoolExecutor(max_workers=len(REPORT_NAMES)) as pool:
+        writes = [pool.submit(write_report_csv, built[n], f"{out}/{n}", overwrite) for n in REPORT_NAMES]
+        for done in writes:
+            done.result()
     counted = [written_row_count(spark, f"{out}/{name}", name) for name in REPORT_NAMES]
     return reduce(DataFrame.unionByName, counted)
 

@@ -2,12 +2,12 @@
 counts far above what that area, offence type and calendar month usually record.
 
 Both work on aggregates (district x month, or area x type x month across years), built with
-keyed aggregations and joins; nothing is collected to the driver.
+keyed aggregations, joins and windows over a few rows each; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlens.functions.columns import month_index
@@ -76,20 +76,23 @@ def area_count_anomalies(
 
     Each (area, type, year, month) total is compared with the same area, type and calendar
     month in the other years (leave-one-out mean and standard deviation), so an outlier does
-    not raise its own baseline. Rows with a missing key, year, month or value are not judged.
+    not raise its own baseline. The comparison is a window over those few yearly rows. Rows
+    with a missing key, year, month or value are not judged.
     """
     rows = valid_calendar_rows(counts).dropna(subset=["lsoa_code", "borough", "major_category", "minor_category", "value"])
     obs = group_total(rows, OBSERVATION_KEYS, name="value")
-    stats = obs.groupBy(*SEASON_KEYS).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("value").alias("_s"),
-        F.sum(F.col("value").cast("double") * F.col("value")).alias("_q"),
-    )
-    joined = obs.join(stats, SEASON_KEYS, "inner").where(F.col("_n") - 1 >= min_other_years)
+    # One window partition per (area, type, calendar month) holds at most one row per year.
+    season = Window.partitionBy(*SEASON_KEYS)
+    with_season = obs.select(
+        *OBSERVATION_KEYS, "value",
+        F.count(F.lit(1)).over(season).alias("_n"),
+        F.sum("value").over(season).alias("_s"),
+        F.sum(F.col("value").cast("double") * F.col("value")).over(season).alias("_q"),
+    ).where(F.col("_n") - 1 >= min_other_years)
     others = F.col("_n") - 1
     mean = (F.col("_s") - F.col("value")) / others
     var = F.greatest((F.col("_q") - F.col("value").cast("double") * F.col("value")) / others - mean * mean, F.lit(0.0))
-    scored = joined.select(
+    scored = with_season.select(
         *OBSERVATION_KEYS, "value",
         mean.alias("baseline_mean"), F.sqrt(var).alias("baseline_sd"), others.cast("int").alias("other_years"),
     )

@@ -131,67 +131,52 @@ def latest_delivery_rows(parsed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- incremental load
 
-DELIVERY_KEY = "delivery_key"
-ROW_SCHEMA = T.StructType(
+RUN_ID = "run_id"
+JUDGED_COLUMNS = [*DELIVERY, "line_no", "line", "status", "reason", *STANDARD_FIELDS]
+JUDGED_SCHEMA = T.StructType(
     [
-        T.StructField("delivered_at", T.TimestampNTZType()),
-        T.StructField("line_no", T.IntegerType()),
-        *[T.StructField(f, T.StringType()) for f in TEXT_FIELDS],
-        *[T.StructField(f, T.IntegerType()) for f in NUMBER_FIELDS],
         T.StructField("source_file", T.StringType()),
-        T.StructField(DELIVERY_KEY, T.StringType()),
-    ]
-)
-QUARANTINE_SCHEMA = T.StructType(
-    [
         T.StructField("delivered_at", T.TimestampNTZType()),
         T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
+        T.StructField("status", T.StringType()),
         T.StructField("reason", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField(DELIVERY_KEY, T.StringType()),
+        *[T.StructField(f, T.StringType()) for f in TEXT_FIELDS],
+        *[T.StructField(f, T.IntegerType()) for f in NUMBER_FIELDS],
+        T.StructField(RUN_ID, T.StringType()),
     ]
 )
 APPLIED_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
         T.StructField("delivered_at", T.TimestampNTZType()),
-        T.StructField("run_id", T.StringType()),
+        T.StructField(RUN_ID, T.StringType()),
     ]
 )
 
 
-def delivery_key(col: str = "delivered_at"):
-    """A path-safe text form of a delivery time, used as a partition value."""
-    return F.date_format(F.col(col), "yyyyMMddHHmmssSSSSSS")
-
-
 @dataclass
 class UploadCountTable:
     """A count table kept current from file deliveries, stored under one folder.
 
-    - ``rows/``: good rows, partitioned by ``source_file`` and delivery; a delivery's partition
-      is rewritten whole if the delivery is applied again after a crash.
-    - ``quarantine/``: rejected lines, partitioned the same way.
+    - ``judged/run_id=R/``: the good and rejected lines of the deliveries run R applied, each
+      line parsed once and written once per run.
     - ``applied/``: one small file per run listing the deliveries it applied. Writing it is the
-      commit: a run that stops before it leaves no trace in the table, and the next run applies
-      the same deliveries again, overwriting the same partitions.
+      commit: readers only see lines of committed runs, so a run that stops before its commit
+      leaves no trace, and the next run judges the same deliveries again under a new id.
 
-    The current table is the rows of each file's latest applied delivery, so a newer delivery
-    replaces all of an older one's rows, lines it dropped included, and an unchanged resend
-    changes nothing.
+    The current table is the good rows of each file's latest applied delivery, so a newer
+    delivery replaces all of an older one's rows, lines it dropped included, and an unchanged
+    resend changes nothing. Reading it joins on the small applied list, so Spark prunes the
+    ``run_id`` partitions of uncommitted runs.
     """
 
     spark: SparkSession
     root: str
 
     @property
-    def rows_path(self) -> str:
-        return f"{self.root}/rows"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
+    def judged_path(self) -> str:
+        return f"{self.root}/judged"
 
     @property
     def applied_path(self) -> str:
@@ -216,9 +201,9 @@ class UploadCountTable:
 
         ``max_deliveries`` bounds one run; the rest wait for the next run.
         """
-        pending = self.pending(uploads).orderBy("delivered_at", "source_file")
+        pending = self.pending(uploads)
         if max_deliveries is not None:
-            pending = pending.limit(max_deliveries)
+            pending = pending.orderBy("delivered_at", "source_file").limit(max_deliveries)
         run_id = uuid.uuid4().hex
         chosen_path = f"{self.root}/runs/{run_id}"
         pending.write.parquet(chosen_path)
@@ -226,34 +211,30 @@ class UploadCountTable:
         n = chosen.count()
         if n == 0:
             return 0
-        lines = join_checked_lookup(uploads, chosen, DELIVERY, "left_semi")
-        judged = judge_lines(lines).withColumn(DELIVERY_KEY, delivery_key())
-        self._write_partitions(judged.where(F.col("status") == "good").select(*ROW_SCHEMA.fieldNames()), self.rows_path)
-        self._write_partitions(
-            judged.where(F.col("status") == "rejected").select(*QUARANTINE_SCHEMA.fieldNames()), self.quarantine_path
-        )
-        chosen.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append").parquet(self.applied_path)
+        self.write_judged(join_checked_lookup(uploads, chosen, DELIVERY, "left_semi"), run_id)
+        chosen.withColumn(RUN_ID, F.lit(run_id)).coalesce(1).write.mode("append").parquet(self.applied_path)
         return n
 
-    @staticmethod
-    def _write_partitions(df: DataFrame, path: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file", DELIVERY_KEY)
-            .parquet(path)
-        )
+    def write_judged(self, lines: DataFrame, run_id: str) -> None:
+        """Parse and judge ``lines`` once; write the good and rejected ones for run ``run_id``."""
+        judged = judge_lines(lines).where(F.col("status").isin("good", "rejected"))
+        # The raw text is kept for rejected lines only; good lines are stored as parsed fields.
+        judged = judged.withColumn("line", F.when(F.col("status") == "rejected", F.col("line"))).select(*JUDGED_COLUMNS)
+        judged.write.mode("errorifexists").parquet(f"{self.judged_path}/{RUN_ID}={run_id}")
+
+    def _committed(self, status: str) -> DataFrame:
+        committed = self.applied()
+        lines = self._read_or_empty(self.judged_path, JUDGED_SCHEMA).where(F.col("status") == status)
+        return lines.join(committed.select(*DELIVERY, RUN_ID), [*DELIVERY, RUN_ID], "left_semi")
 
     def current(self) -> DataFrame:
         """The count table: good rows of each file's latest applied delivery."""
-        latest = latest_deliveries(self.applied()).withColumn(DELIVERY_KEY, delivery_key())
-        rows = self._read_or_empty(self.rows_path, ROW_SCHEMA)
-        return rows.join(latest.select("source_file", DELIVERY_KEY), ["source_file", DELIVERY_KEY], "left_semi").select(
-            *PARSED_COLUMNS
-        )
+        rows = self._committed("good")
+        return rows.join(latest_deliveries(self.applied()), DELIVERY, "left_semi").select(*PARSED_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        return self._read_or_empty(self.quarantine_path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+        """Rejected lines of every applied delivery, with their reason."""
+        return self._committed("rejected").select(*QUARANTINE_COLUMNS)
 
 
 def parse_incident_uploads_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
-from incidentlens.plans import revisions, uploads
+from incidentlens.plans import revisions
 from incidentlens.plans.uploads import UploadCountTable
 from incidentlens.sources.tables import Tables
 
@@ -50,8 +50,7 @@ def test_crash_before_commit_is_applied_once(spark, sf001):
     lines = Tables(spark, sf001).uploads
     table = UploadCountTable(spark, tempfile.mkdtemp(prefix="load-"))
     # A run that wrote rows but stopped before recording progress leaves no trace.
-    judged = uploads.judge_lines(lines).withColumn(uploads.DELIVERY_KEY, uploads.delivery_key())
-    table._write_partitions(judged.where("status = 'good'").select(*uploads.ROW_SCHEMA.fieldNames()), table.rows_path)
+    table.write_judged(lines, "stopped-run")
     assert table.current().count() == 0
     table.apply(lines)
     assert_same_rows(table.current(), [tuple(r) for r in one_shot(spark, lines).current().collect()])
