@@ -187,7 +187,7 @@ def minor_category_share_from_dir(spark: SparkSession, tables_dir: str) -> DataF
     return minor_category_share(Tables(spark, tables_dir).counts)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same reports in DuckDB SQL
 
 BOROUGH_CATEGORY_AVG_SQL = """
 WITH yearly AS (
