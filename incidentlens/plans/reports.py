@@ -290,3 +290,27 @@ def borough_rate_census_2001(counts: DataFrame, census: DataFrame) -> DataFrame:
 def borough_rate_census_2001_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return borough_rate_census_2001(t.counts, t.census)
+
+
+def census_rate_change(counts: DataFrame, census: DataFrame) -> DataFrame:
+    """Per district: the rate with 2001 residents, the rate with 2011 residents, and the change.
+
+    Districts present on both sides of either rate appear; a rate missing on one side is null.
+    """
+    r01 = borough_rate(counts, census, "residents_2001").select("borough", F.col("rate").alias("rate_2001"))
+    r11 = borough_rate(counts, census, "residents_2011").select("borough", F.col("rate").alias("rate_2011"))
+    both = r01.join(r11, "borough", "full_outer")
+    return both.withColumn("change", F.col("rate_2011") - F.col("rate_2001"))
+
+
+def census_rate_change_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return census_rate_change(t.counts, t.census)
+
+
+CENSUS_RATE_CHANGE_SQL = f"""
+WITH a AS ({BOROUGH_RATE_CENSUS_2001_SQL}), b AS ({BOROUGH_RATE_SQL})
+SELECT COALESCE(a.borough, b.borough) AS borough, a.rate AS rate_2001, b.rate AS rate_2011,
+       b.rate - a.rate AS change
+FROM a FULL OUTER JOIN b ON a.borough = b.borough
+"""
