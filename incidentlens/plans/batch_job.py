@@ -8,7 +8,8 @@ residents. The summary has at most districts x types x months rows whatever the
 
 Run it from the command line::
 
-    python -m incidentlens.plans.batch_job COUNTS_PATH OUTPUT_DIR [--census PATH] [--months PATH]
+    python -m incidentlens.plans.batch_job COUNTS_PATH OUTPUT_DIR --census PATH [--months PATH]
+    python -m incidentlens.plans.batch_job UPLOADS_PATH OUTPUT_DIR --census PATH --from-uploads --state-dir DIR
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from incidentlens.plans.reports import DEFAULT_BOROUGH, DEFAULT_CENSUS_COLUMN, D
 from incidentlens.plans.uploads import INCREMENTAL_UPLOAD_LOAD_SQL, UploadCountTable
 from incidentlens.session import new_scratch_path
 from incidentlens.sinks.csv_report import write_report_csv, written_row_count
-from incidentlens.sources.csv_files import read_census, read_counts, read_months
-from incidentlens.sources.tables import Tables
+from incidentlens.sources.csv_files import read_any, read_census, read_counts, read_months
+from incidentlens.sources.tables import UPLOAD_COLUMNS, Tables, conform
 
 # Report file names of the published job, in the order it writes them.
 REPORT_NAMES = [
@@ -42,9 +43,10 @@ REPORT_NAMES = [
 ]
 
 USAGE = (
-    "usage: python -m incidentlens.plans.batch_job COUNTS_PATH OUTPUT_DIR "
-    "[--census PATH] [--months PATH] [--borough NAME] [--major-category NAME] "
-    "[--census-column NAME] [--overwrite]"
+    "usage: python -m incidentlens.plans.batch_job INPUT_PATH OUTPUT_DIR --census PATH "
+    "[--months PATH] [--borough NAME] [--major-category NAME] [--census-column NAME] "
+    "[--from-uploads --state-dir DIR] [--overwrite]\n"
+    "INPUT_PATH holds the published counts, or with --from-uploads the delivered CSV lines."
 )
 
 
@@ -160,19 +162,23 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--major-category", default=DEFAULT_MAJOR_CATEGORY)
     parser.add_argument("--census-column", default=DEFAULT_CENSUS_COLUMN)
     parser.add_argument("--overwrite", action="store_true")
+    parser.add_argument("--from-uploads", action="store_true")
+    parser.add_argument("--state-dir")
     opts = parser.parse_args(args)
+    if opts.from_uploads and not opts.state_dir:
+        print(USAGE)
+        return 2
     if spark is None:
         spark = SparkSession.builder.appName("incident-reports").getOrCreate()
-    manifest = run_reports(
-        read_counts(spark, opts.counts),
-        read_months(spark, opts.months),
-        read_census(spark, opts.census),
-        opts.output_dir,
-        overwrite=opts.overwrite,
-        borough=opts.borough,
-        major_category=opts.major_category,
-        census_column=opts.census_column,
-    )
+    params = dict(borough=opts.borough, major_category=opts.major_category, census_column=opts.census_column)
+    months, census = read_months(spark, opts.months), read_census(spark, opts.census)
+    if opts.from_uploads:
+        uploads = conform(read_any(spark, opts.counts), UPLOAD_COLUMNS)
+        manifest = run_reports_from_uploads(
+            uploads, months, census, opts.output_dir, opts.state_dir, overwrite=opts.overwrite, **params
+        )
+    else:
+        manifest = run_reports(read_counts(spark, opts.counts), months, census, opts.output_dir, opts.overwrite, **params)
     for row in manifest.collect():
         print(f"{row.report}\t{row.rows}")
     return 0

@@ -91,3 +91,15 @@ def test_csv_input_read_by_name_with_extra_and_reordered_columns(spark, odd_coun
 def test_english_month_names(spark):
     names = [r.month_name for r in english_months(spark).orderBy("month_id").collect()]
     assert names[0] == "January" and names[11] == "December" and len(names) == 12
+
+
+def test_command_line_from_counts_and_from_uploads(spark, sf001, capsys):
+    out = tempfile.mkdtemp(prefix="cli-")
+    common = ["--census", f"{sf001}/area_census.parquet", "--months", f"{sf001}/month_lookup.parquet"]
+    assert batch_job.main([f"{sf001}/incident_counts.parquet", f"{out}/a", *common], spark=spark) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.split("\n") if "\t" in line)
+    assert set(printed) == set(batch_job.REPORT_NAMES)
+    assert batch_job.main([f"{sf001}/incident_uploads.parquet", f"{out}/b", *common, "--from-uploads"], spark=spark) == 2
+    assert batch_job.main([f"{sf001}/incident_uploads.parquet", f"{out}/b", *common, "--from-uploads",
+                           "--state-dir", f"{out}/state"], spark=spark) == 0
+    assert sorted(os.listdir(f"{out}/b")) == sorted(batch_job.REPORT_NAMES)
