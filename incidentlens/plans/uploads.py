@@ -153,6 +153,7 @@ APPLIED_SCHEMA = T.StructType(
         T.StructField(RUN_ID, T.StringType()),
     ]
 )
+SNAPSHOT_LOG_SCHEMA = T.StructType([T.StructField("snapshot_id", T.StringType()), T.StructField("seq", T.LongType())])
 
 
 @dataclass
@@ -165,10 +166,14 @@ class UploadCountTable:
       commit: readers only see lines of committed runs, so a run that stops before its commit
       leaves no trace, and the next run judges the same deliveries again under a new id.
 
+    - ``snapshots/S/``: written by :meth:`compact`, the table as it stood plus the runs it
+      covers; committed by a row in ``snapshot_log/``. Reads start from the latest snapshot and
+      add only the runs after it, so the log of runs never has to be read whole again.
+
     The current table is the good rows of each file's latest applied delivery, so a newer
     delivery replaces all of an older one's rows, lines it dropped included, and an unchanged
     resend changes nothing. Reading it joins on the small applied list, so Spark prunes the
-    ``run_id`` partitions of uncommitted runs.
+    ``run_id`` partitions of uncommitted runs. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -222,16 +227,39 @@ class UploadCountTable:
         judged = judged.withColumn("line", F.when(F.col("status") == "rejected", F.col("line"))).select(*JUDGED_COLUMNS)
         judged.write.mode("errorifexists").parquet(f"{self.judged_path}/{RUN_ID}={run_id}")
 
-    def _committed(self, status: str) -> DataFrame:
+    def _committed(self, status: str, after_snapshot: str | None = None) -> DataFrame:
         committed = self.applied()
+        if after_snapshot is not None:
+            covered = self.spark.read.parquet(f"{self.root}/snapshots/{after_snapshot}/runs")
+            committed = committed.join(covered, RUN_ID, "left_anti")
         lines = self._read_or_empty(self.judged_path, JUDGED_SCHEMA).where(F.col("status") == status)
         return lines.join(committed.select(*DELIVERY, RUN_ID), [*DELIVERY, RUN_ID], "left_semi")
 
+    def _latest_snapshot(self) -> tuple[str | None, int]:
+        """(id, seq) of the latest committed snapshot; one row of metadata read on the driver."""
+        log = self._read_or_empty(f"{self.root}/snapshot_log", SNAPSHOT_LOG_SCHEMA)
+        row = log.orderBy(F.col("seq").desc()).select("snapshot_id", "seq").first()
+        return (row.snapshot_id, row.seq) if row else (None, -1)
+
     def current(self) -> DataFrame:
         """The count table: good rows of each file's latest applied delivery."""
-        rows = self._committed("good")
+        snapshot, _ = self._latest_snapshot()
+        rows = self._committed("good", snapshot).select(*PARSED_COLUMNS)
+        if snapshot is not None:
+            rows = self.spark.read.parquet(f"{self.root}/snapshots/{snapshot}/rows").unionByName(rows)
         return rows.join(latest_deliveries(self.applied()), DELIVERY, "left_semi").select(*PARSED_COLUMNS)
 
+    def compact(self) -> str:
+        """Write the current table as a snapshot and commit it; returns the snapshot id."""
+        _, seq = self._latest_snapshot()
+        snapshot = uuid.uuid4().hex
+        covered = self.applied().select(RUN_ID).distinct()
+        covered.write.parquet(f"{self.root}/snapshots/{snapshot}/runs")
+        self.current().write.parquet(f"{self.root}/snapshots/{snapshot}/rows")
+        entry = self.spark.createDataFrame([(snapshot, seq + 1)], SNAPSHOT_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/snapshot_log")
+        return snapshot
+
     def quarantined(self) -> DataFrame:
         """Rejected lines of every applied delivery, with their reason."""
         return self._committed("rejected").select(*QUARANTINE_COLUMNS)

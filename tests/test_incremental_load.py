@@ -61,3 +61,16 @@ def test_revisions_are_idempotent(spark, odd_dir):
     once = revisions.apply_count_revisions(t.counts, t.revisions)
     twice = revisions.apply_count_revisions(once, t.revisions)
     assert_same_rows(twice, [tuple(r) for r in once.collect()])
+
+
+def test_compaction_keeps_the_table(spark, sf001):
+    lines = Tables(spark, sf001).uploads
+    expected = [tuple(r) for r in one_shot(spark, lines).current().collect()]
+    table = UploadCountTable(spark, tempfile.mkdtemp(prefix="load-"))
+    table.apply(lines, max_deliveries=4)
+    table.compact()
+    table.apply(lines, max_deliveries=3)
+    table.compact()
+    while table.apply(lines, max_deliveries=5):
+        pass
+    assert_same_rows(table.current(), expected)

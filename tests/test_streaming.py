@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows
 
+from incidentlens.operators.aggregates import YEARLY_SUM
 from incidentlens.plans import reports, revisions, uploads
 from incidentlens.sources.tables import Tables
 from incidentlens.streaming.loads import (
@@ -62,8 +63,13 @@ def test_monthly_totals_stream(spark, tables_dir):
 def test_borough_category_avg_stream(spark, tables_dir):
     t = Tables(spark, tables_dir)
     job = StreamingBoroughCategoryAvg(spark, tempfile.mkdtemp(prefix="sbca-"))
+
+    def run_then_compact(stream):
+        job.run(stream)
+        job.changelog.compact([YEARLY_SUM])
+
     stream_in_two_runs(f"{tables_dir}/incident_counts.parquet",
-                       lambda d: count_stream(spark, d, max_files_per_trigger=2), job.run)
+                       lambda d: count_stream(spark, d, max_files_per_trigger=2), run_then_compact)
     assert_same_rows(job.current(), [tuple(r) for r in reports.borough_category_avg(t.counts).collect()])
 
 
