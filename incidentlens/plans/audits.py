@@ -140,17 +140,21 @@ def split_quarantine(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, judged.where(F.col("reason").isNotNull())
 
 
-def write_quarantine(counts: DataFrame, accepted_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted and quarantined rows as two Parquet tables and return both as written.
+def write_quarantine(counts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write accepted and quarantined rows in one pass; return both tables as written.
 
-    Two filtered writes of the same lazy plan: each scans the counts once and writes only its
-    own rows, so nothing is staged or cached in between.
+    The judged rows are written once, partitioned by outcome: ``outcome=accepted`` is the
+    accepted table (the input columns, unchanged) and ``outcome=quarantined`` the quarantine
+    (the input columns plus the reason). The counts are scanned a single time.
     """
-    accepted, quarantined = split_quarantine(counts)
-    accepted.write.mode("errorifexists").parquet(accepted_path)
-    quarantined.write.mode("errorifexists").parquet(quarantine_path)
-    spark = counts.sparkSession
-    return spark.read.parquet(accepted_path), spark.read.parquet(quarantine_path)
+    judged = with_quarantine_reason(counts).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    )
+    judged.write.partitionBy("outcome").parquet(path)
+    written = counts.sparkSession.read.schema(judged.schema).parquet(path)
+    accepted = written.where(F.col("outcome") == "accepted").select(*COUNT_NAMES)
+    quarantined = written.where(F.col("outcome") == "quarantined").select(*COUNT_NAMES, "reason")
+    return accepted, quarantined
 
 
 def duplicate_fact_rows_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +203,7 @@ def year_coverage_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_quarantine_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes accepted and quarantined tables under the shared scratch folder; returns the quarantine."""
-    base = new_scratch_path(spark, "fact_validation")
-    _, quarantined = write_quarantine(Tables(spark, tables_dir).counts, f"{base}/accepted", f"{base}/quarantined")
+    _, quarantined = write_quarantine(Tables(spark, tables_dir).counts, new_scratch_path(spark, "fact_validation"))
     return quarantined
 
 

@@ -153,6 +153,10 @@ APPLIED_SCHEMA = T.StructType(
         T.StructField(RUN_ID, T.StringType()),
     ]
 )
+# The judged-lines table as written by write_parsed_uploads: status is its partition column.
+_OUTCOME_SCHEMA = T.StructType(
+    [f for f in JUDGED_SCHEMA.fields if f.name not in ("status", RUN_ID)] + [T.StructField("status", T.StringType())]
+)
 SNAPSHOT_LOG_SCHEMA = T.StructType([T.StructField("snapshot_id", T.StringType()), T.StructField("seq", T.LongType())])
 
 
@@ -265,12 +269,32 @@ class UploadCountTable:
         return self._committed("rejected").select(*QUARANTINE_COLUMNS)
 
 
+def write_parsed_uploads(uploads: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Judge every line once and write the outcome; return (parsed rows, quarantined lines).
+
+    One table partitioned by status: ``status=good`` holds the typed rows and
+    ``status=rejected`` the quarantine with its reasons, so the deliveries are read and parsed
+    a single time for both.
+    """
+    judged = judge_lines(uploads).where(F.col("status").isin("good", "rejected"))
+    judged = judged.withColumn("line", F.when(F.col("status") == "rejected", F.col("line")))
+    judged.select(*[c for c in JUDGED_COLUMNS if c != "status"], "status").write.partitionBy("status").parquet(path)
+    written = uploads.sparkSession.read.schema(_OUTCOME_SCHEMA).parquet(path)
+    parsed = written.where(F.col("status") == "good").select(*PARSED_COLUMNS)
+    quarantined = written.where(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS)
+    return parsed, quarantined
+
+
 def parse_incident_uploads_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_uploads(Tables(spark, tables_dir).uploads)
+    """Parses every delivery, writing rows and quarantine under the shared scratch folder."""
+    parsed, _ = write_parsed_uploads(Tables(spark, tables_dir).uploads, new_scratch_path(spark, "parsed_uploads"))
+    return parsed
 
 
 def upload_quarantine_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_uploads(Tables(spark, tables_dir).uploads)
+    """Parses every delivery and returns the quarantine table it wrote."""
+    _, quarantined = write_parsed_uploads(Tables(spark, tables_dir).uploads, new_scratch_path(spark, "parsed_uploads"))
+    return quarantined
 
 
 def upload_delivery_summary_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
