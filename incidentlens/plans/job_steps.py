@@ -197,97 +197,97 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).counts
 
 
-def project_columns_from_dir(spark, tables_dir):
+def project_columns_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project_columns(_counts(spark, tables_dir))
 
 
-def rename_column_from_dir(spark, tables_dir):
+def rename_column_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rename_column(_counts(spark, tables_dir))
 
 
-def derive_column_from_dir(spark, tables_dir):
+def derive_column_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return derive_column(t.counts, t.census)
 
 
-def alias_qualified_from_dir(spark, tables_dir):
+def alias_qualified_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return alias_qualified(t.counts, t.months)
 
 
-def filter_equals_from_dir(spark, tables_dir):
+def filter_equals_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_equals(_counts(spark, tables_dir))
 
 
-def filter_conjunction_from_dir(spark, tables_dir):
+def filter_conjunction_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_conjunction(_counts(spark, tables_dir))
 
 
-def join_month_lookup_from_dir(spark, tables_dir):
+def join_month_lookup_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return join_month_lookup(t.counts, t.months)
 
 
-def join_area_population_from_dir(spark, tables_dir):
+def join_area_population_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return join_area_population(t.counts, t.census)
 
 
-def join_aggregates_from_dir(spark, tables_dir):
+def join_aggregates_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return join_aggregates(t.counts, t.census)
 
 
-def group_sum_from_dir(spark, tables_dir):
+def group_sum_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_sum(_counts(spark, tables_dir))
 
 
-def group_avg_from_dir(spark, tables_dir):
+def group_avg_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_avg(_counts(spark, tables_dir))
 
 
-def group_count_from_dir(spark, tables_dir):
+def group_count_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_count(_counts(spark, tables_dir))
 
 
-def distinct_keys_from_dir(spark, tables_dir):
+def distinct_keys_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_keys(_counts(spark, tables_dir))
 
 
-def period_average_from_dir(spark, tables_dir):
+def period_average_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return period_average(_counts(spark, tables_dir))
 
 
-def reaggregate_sum_from_dir(spark, tables_dir):
+def reaggregate_sum_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reaggregate_sum(_counts(spark, tables_dir))
 
 
-def sort_ascending_from_dir(spark, tables_dir):
+def sort_ascending_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sort_ascending(_counts(spark, tables_dir))
 
 
-def sort_descending_from_dir(spark, tables_dir):
+def sort_descending_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sort_descending(_counts(spark, tables_dir))
 
 
-def sort_chronological_from_dir(spark, tables_dir):
+def sort_chronological_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return sort_chronological(t.counts, t.months)
 
 
-def limit_rows_from_dir(spark, tables_dir):
+def limit_rows_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return limit_rows(_counts(spark, tables_dir))
 
 
-def top_k_from_dir(spark, tables_dir):
+def top_k_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(_counts(spark, tables_dir))
 
 
-def cast_truncate_from_dir(spark, tables_dir):
+def cast_truncate_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cast_truncate(_counts(spark, tables_dir))
 
 
-def percent_ratio_from_dir(spark, tables_dir):
+def percent_ratio_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return percent_ratio(t.counts, t.census)
 
