@@ -109,3 +109,16 @@ def test_core_plans_have_no_python_or_cartesian_steps(spark, sf001, report):
     plan = executed_plan(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_top_k_plans_keep_k_rows_per_task(spark, sf001):
+    from incidentlens.plans import areas, rankings
+
+    t = Tables(spark, sf001)
+    assert "WindowGroupLimit" in executed_plan(areas.area_hotspots(t.counts, t.census))
+    assert "TakeOrderedAndProject" in executed_plan(rankings.top_minor_categories(t.counts))
+
+
+def test_yearly_mean_aggregates_before_each_shuffle(spark, sf001):
+    plan = executed_plan(r.borough_category_avg(Tables(spark, sf001).counts))
+    assert "partial_sum(value" in plan and "partial_avg(_yearly_sum" in plan
