@@ -50,6 +50,18 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores, before parsing.
+
+    Parsing is CPU work per line; a small file of one row group is otherwise parsed by a single
+    task. A large input already has many partitions and passes through unchanged (no shuffle).
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with its status ('header', 'empty', 'good', 'rejected'), reason and fields.
 
@@ -59,7 +71,7 @@ def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     if headers is None:
         headers = delivery_headers(lines)
     text = drop_one_trailing_cr(F.col("line"))
-    prepared = lines.select(*DELIVERY, "line_no", text.alias("line"))
+    prepared = spread_small_input(lines).select(*DELIVERY, "line_no", text.alias("line"))
     data = prepared.where((F.col("line_no") != 1) & (F.col("line") != "")).select(
         "*", split_fields(F.col("line")).alias("_fields"), has_unclosed_quote(F.col("line")).alias("_unclosed")
     )
