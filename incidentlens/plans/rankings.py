@@ -28,23 +28,27 @@ PREVIEW_ROWS = 30
 
 
 def top_borough_categories(counts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` district and offence-group pairs with the highest yearly means, most first."""
     order = [F.col("avgCrimesPerYear").desc_nulls_last(), F.col("borough").asc_nulls_first(),
              F.col("major_category").asc_nulls_first()]
     return top_rows(borough_category_avg(counts), order, k)
 
 
 def major_category_ranking(counts: DataFrame, k: int = 20) -> DataFrame:
+    """Offence groups from most to least common by yearly mean, numbered by position."""
     order = [F.col("averagePerYear").desc_nulls_last(), F.col("major_category").asc_nulls_first()]
     return top_rows(major_category_avg(counts), order, k)
 
 
 def top_minor_categories(counts: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` most common offence types by yearly mean; spelling variants rank separately."""
     order = [F.col("averagePerYear").desc_nulls_last(), F.col("major_category").asc_nulls_first(),
              F.col("minor_category").asc_nulls_first()]
     return top_rows(minor_category_avg(counts), order, k)
 
 
 def borough_profile_ranked(counts: DataFrame, borough: str = DEFAULT_BOROUGH, k: int = 20) -> DataFrame:
+    """Offence groups of one district from most to least common."""
     order = [F.col("avgPerYear").desc_nulls_last(), F.col("major_category").asc_nulls_first()]
     return top_rows(borough_profile(counts, borough), order, k)
 
@@ -52,6 +56,7 @@ def borough_profile_ranked(counts: DataFrame, borough: str = DEFAULT_BOROUGH, k:
 def borough_drilldown_ranked(
     counts: DataFrame, borough: str = DEFAULT_BOROUGH, major_category: str = DEFAULT_MAJOR_CATEGORY, k: int = 20
 ) -> DataFrame:
+    """Offence types of one district and group from most to least common."""
     order = [F.col("avgPerYear").desc_nulls_last(), F.col("minor_category").asc_nulls_first()]
     return top_rows(borough_category_drilldown(counts, borough, major_category), order, k)
 

@@ -115,12 +115,14 @@ def stream_monthly_totals_from_dir(spark: SparkSession, tables_dir: str) -> Data
 
 
 def stream_borough_category_avg_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the counts table and returns the district and group yearly means when caught up."""
     job = StreamingBoroughCategoryAvg(spark, new_scratch_path(spark, "stream_borough_category_avg"))
     job.run(count_stream(spark, _counts_path(tables_dir)))
     return job.current()
 
 
 def stream_borough_rate_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the counts table and returns the district rates when caught up."""
     job = StreamingBoroughRate(spark, new_scratch_path(spark, "stream_borough_rate"))
     job.run(count_stream(spark, _counts_path(tables_dir)))
     return job.current(Tables(spark, tables_dir).census)
