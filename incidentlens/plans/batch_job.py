@@ -45,6 +45,7 @@ REPORT_NAMES = [
 USAGE = (
     "usage: python -m incidentlens.plans.batch_job INPUT_PATH OUTPUT_DIR --census PATH "
     "[--months PATH] [--borough NAME] [--major-category NAME] [--census-column NAME] "
+    "[--census-code-column NAME] [--census-residents-column NAME] "
     "[--from-uploads --state-dir DIR] [--overwrite]\n"
     "INPUT_PATH holds the published counts, or with --from-uploads the delivered CSV lines."
 )
@@ -161,6 +162,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--borough", default=DEFAULT_BOROUGH)
     parser.add_argument("--major-category", default=DEFAULT_MAJOR_CATEGORY)
     parser.add_argument("--census-column", default=DEFAULT_CENSUS_COLUMN)
+    parser.add_argument("--census-code-column", default="area_code")
+    parser.add_argument("--census-residents-column")
     parser.add_argument("--overwrite", action="store_true")
     parser.add_argument("--from-uploads", action="store_true")
     parser.add_argument("--state-dir")
@@ -171,7 +174,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if spark is None:
         spark = SparkSession.builder.appName("incident-reports").getOrCreate()
     params = dict(borough=opts.borough, major_category=opts.major_category, census_column=opts.census_column)
-    months, census = read_months(spark, opts.months), read_census(spark, opts.census)
+    months = read_months(spark, opts.months)
+    census = read_census(
+        spark, opts.census, code_column=opts.census_code_column, residents_column=opts.census_residents_column
+    )
     if opts.from_uploads:
         uploads = conform(read_any(spark, opts.counts), UPLOAD_COLUMNS)
         manifest = run_reports_from_uploads(

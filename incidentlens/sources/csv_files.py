@@ -45,12 +45,23 @@ def read_counts(spark: SparkSession, path: str, file_format: str | None = None)
 
 
 def read_census(
-    spark: SparkSession, path: str, file_format: str | None = None, code_column: str = "area_code"
+    spark: SparkSession,
+    path: str,
+    file_format: str | None = None,
+    code_column: str = "area_code",
+    residents_column: str | None = None,
 ) -> DataFrame:
-    """Residents per area from a file or folder; ``code_column`` names the area code column."""
+    """Residents per area from a file or folder.
+
+    ``code_column`` names the area code column and ``residents_column`` (if given) the column
+    holding 2011 residents, for census sheets laid out differently, e.g. a ``Codes`` column and
+    a column named ``2011``.
+    """
     df = read_any(spark, path, file_format)
     if code_column != "area_code":
         df = df.withColumnRenamed(code_column, "area_code")
+    if residents_column and residents_column != "residents_2011":
+        df = df.withColumnRenamed(residents_column, "residents_2011")
     return conform(df, CENSUS_COLUMNS, optional=("area_name", "residents_2001", "residents_2011"))
 
 

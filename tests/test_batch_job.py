@@ -103,3 +103,24 @@ def test_command_line_from_counts_and_from_uploads(spark, sf001, capsys):
     assert batch_job.main([f"{sf001}/incident_uploads.parquet", f"{out}/b", *common, "--from-uploads",
                            "--state-dir", f"{out}/state"], spark=spark) == 0
     assert sorted(os.listdir(f"{out}/b")) == sorted(batch_job.REPORT_NAMES)
+
+
+def test_command_line_with_code_and_year_named_census_columns(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="sheet-")
+    # Made-up inputs laid out as plain CSV files: facts, month names, and a census sheet whose
+    # columns are "Codes" and "2011".
+    with open(os.path.join(folder, "facts.csv"), "w", encoding="utf-8") as fh:
+        fh.write("lsoa_code,borough,major_category,minor_category,value,year,month\n")
+        fh.write("E1,North,Theft,Shop,29,2020,1\nE2,North,Theft,Shop,0,2021,2\n")
+    with open(os.path.join(folder, "months.csv"), "w", encoding="utf-8") as fh:
+        fh.write("month_id,month_name\n1,January\n2,February\n")
+    with open(os.path.join(folder, "census.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Codes,Names,2011\nE1,a,60\nE2,b,40\n")
+    out = os.path.join(folder, "out")
+    args = [os.path.join(folder, "facts.csv"), out, "--census", os.path.join(folder, "census.csv"),
+            "--months", os.path.join(folder, "months.csv"), "--census-code-column", "Codes",
+            "--census-residents-column", "2011", "--borough", "North", "--major-category", "Theft"]
+    assert batch_job.main(args, spark=spark) == 0
+    rate = read_report_csv(spark, os.path.join(out, "criminality"),
+                           "borough string, avgCrimesPerYear bigint, population bigint, rate int").collect()
+    assert [tuple(r) for r in rate] == [("North", 14, 100, 14)]
