@@ -113,3 +113,20 @@ def test_revision_upsert_stream(spark, tables_dir):
                        lambda d: revision_stream(spark, d, max_files_per_trigger=1), job.run)
     expected = revisions.apply_count_revisions(t.counts, t.revisions)
     assert_same_rows(job.current(t.counts), [tuple(r) for r in expected.collect()])
+
+
+def test_command_line_runs_catch_up(spark, sf001, capsys):
+    from incidentlens.streaming import cli
+
+    folder = tempfile.mkdtemp(prefix="cli-src-")
+    write_chunks(f"{sf001}/incident_counts.parquet", folder, 4, 0, 2)
+    state = tempfile.mkdtemp(prefix="cli-state-")
+    args = ["borough-rate", "--input", folder, "--state", state, "--census", f"{sf001}/area_census.parquet",
+            "--compact"]
+    assert cli.main(args, spark=spark) == 0
+    write_chunks(f"{sf001}/incident_counts.parquet", folder, 4, 2, 4)
+    assert cli.main([*args, "--show", "3"], spark=spark) == 0
+    t = Tables(spark, sf001)
+    got = StreamingBoroughRate(spark, state).current(t.census)
+    assert_same_rows(got, [tuple(r) for r in reports.borough_rate(t.counts, t.census).collect()])
+    assert cli.main(["borough-rate", "--input", folder, "--state", state], spark=spark) == 2
