@@ -56,10 +56,13 @@ def spread_small_input(lines: DataFrame) -> DataFrame:
     Parsing is CPU work per line; a small file of one row group is otherwise parsed by a single
     task. A large input already has many partitions and passes through unchanged (no shuffle).
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        partitions = lines.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session exposes neither; leave the input as it is.
+        return lines
+    return lines.repartition(cores) if partitions < cores else lines
 
 
 def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:

@@ -36,10 +36,20 @@ def scratch_root(spark: SparkSession) -> str:
     configured (a laptop or a test) is a fresh local one created and registered as the
     checkpoint folder of this session.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no local context to register a folder with.
+        context = None
+    configured = context.getCheckpointDir() if context is not None else None
     if not configured:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="incidentlens-"))
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = tempfile.mkdtemp(prefix="incidentlens-")
+        if context is not None:
+            context.setCheckpointDir(configured)
+            configured = context.getCheckpointDir()
     return configured.rstrip("/")
 
 
