@@ -1,0 +1 @@
+"""Column expressions: truncation, percentages, CSV field splitting, label normalisation."""

@@ -1,0 +1 @@
+"""Relational building blocks: yearly means, shares, top-k, calendar windows, checked joins."""

@@ -1,0 +1 @@
+"""Writers: the single-file headed CSV report."""
