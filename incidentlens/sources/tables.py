@@ -70,13 +70,25 @@ def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataF
 
 
 class Tables:
-    """The input tables of one data set, stored as ``<dir>/<name>.parquet``, read lazily."""
+    """The input tables of one data set, read lazily.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    Stored as ``<dir>/<name>.parquet`` by default, or as headed CSV ``<dir>/<name>.csv`` (a file
+    or a folder of part files) with ``file_format="csv"``; CSV is read as text and cast by
+    column name, so no inference pass is made.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, file_format: str = "parquet"):
+        if file_format not in ("parquet", "csv"):
+            raise ValueError(f"file_format must be 'parquet' or 'csv', not {file_format!r}")
         self.spark = spark
         self.tables_dir = tables_dir
+        self.file_format = file_format
 
     def _read(self, name: str) -> DataFrame:
+        if self.file_format == "csv":
+            return self.spark.read.options(
+                header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+            ).csv(f"{self.tables_dir.rstrip('/')}/{name}.csv")
         return read_parquet_table(self.spark, self.tables_dir, name)
 
     @cached_property

@@ -124,3 +124,19 @@ def test_command_line_with_code_and_year_named_census_columns(spark, capsys):
     rate = read_report_csv(spark, os.path.join(out, "criminality"),
                            "borough string, avgCrimesPerYear bigint, population bigint, rate int").collect()
     assert [tuple(r) for r in rate] == [("North", 14, 100, 14)]
+
+
+def test_tables_read_from_csv_files(spark, sf001):
+    from incidentlens.sources.tables import Tables
+
+    folder = tempfile.mkdtemp(prefix="csv-tables-")
+    parquet = Tables(spark, sf001)
+    for name, df in (("incident_counts", parquet.counts), ("area_census", parquet.census),
+                     ("month_lookup", parquet.months)):
+        write_report_csv(df, os.path.join(folder, f"{name}.csv"), single_file=False)
+    csv = Tables(spark, folder, file_format="csv")
+    assert csv.counts.dtypes == parquet.counts.dtypes
+    assert_same_rows(reports.borough_rate(csv.counts, csv.census),
+                     [tuple(r) for r in reports.borough_rate(parquet.counts, parquet.census).collect()])
+    assert_same_rows(reports.monthly_totals(csv.counts, csv.months),
+                     [tuple(r) for r in reports.monthly_totals(parquet.counts, parquet.months).collect()])
