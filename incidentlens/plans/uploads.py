@@ -220,10 +220,12 @@ class UploadCountTable:
         deliveries = uploads.select(*DELIVERY).distinct()
         return deliveries.join(self.applied().select(*DELIVERY), DELIVERY, "left_anti")
 
-    def apply(self, uploads: DataFrame, max_deliveries: int | None = None) -> int:
+    def apply(self, uploads: DataFrame, max_deliveries: int | None = None, compact_every: int | None = None) -> int:
         """Apply pending deliveries in delivered_at order (ties by file); return how many.
 
-        ``max_deliveries`` bounds one run; the rest wait for the next run.
+        ``max_deliveries`` bounds one run; the rest wait for the next run. With
+        ``compact_every`` = N, a snapshot is taken once N committed runs have accumulated since
+        the last one, so reads never scan more than N runs of judged lines.
         """
         pending = self.pending(uploads)
         if max_deliveries is not None:
@@ -237,8 +239,19 @@ class UploadCountTable:
             return 0
         self.write_judged(join_checked_lookup(uploads, chosen, DELIVERY, "left_semi"), run_id)
         chosen.withColumn(RUN_ID, F.lit(run_id)).coalesce(1).write.mode("append").parquet(self.applied_path)
+        if compact_every is not None and self.runs_since_snapshot() >= compact_every:
+            self.compact()
         return n
 
+    def runs_since_snapshot(self) -> int:
+        """Committed runs whose lines are not yet folded into a snapshot."""
+        runs = self.applied().select(RUN_ID).distinct()
+        snapshot, _ = self._latest_snapshot()
+        if snapshot is not None:
+            covered = self.spark.read.parquet(f"{self.root}/snapshots/{snapshot}/runs")
+            runs = runs.join(covered, RUN_ID, "left_anti")
+        return runs.count()
+
     def write_judged(self, lines: DataFrame, run_id: str) -> None:
         """Parse and judge ``lines`` once; write the good and rejected ones for run ``run_id``."""
         judged = judge_lines(lines).where(F.col("status").isin("good", "rejected"))

@@ -74,3 +74,13 @@ def test_compaction_keeps_the_table(spark, sf001):
     while table.apply(lines, max_deliveries=5):
         pass
     assert_same_rows(table.current(), expected)
+
+
+def test_automatic_compaction(spark, sf001):
+    lines = Tables(spark, sf001).uploads
+    expected = [tuple(r) for r in one_shot(spark, lines).current().collect()]
+    table = UploadCountTable(spark, tempfile.mkdtemp(prefix="load-"))
+    while table.apply(lines, max_deliveries=4, compact_every=2):
+        assert table.runs_since_snapshot() < 2
+    assert table._latest_snapshot()[0] is not None
+    assert_same_rows(table.current(), expected)
