@@ -45,7 +45,7 @@ REPORT_NAMES = [
 USAGE = (
     "usage: python -m incidentlens.plans.batch_job INPUT_PATH OUTPUT_DIR --census PATH "
     "[--months PATH] [--borough NAME] [--major-category NAME] [--census-column NAME] "
-    "[--census-code-column NAME] [--census-residents-column NAME] "
+    "[--census-code-column NAME] [--census-residents-column NAME] [--format parquet|csv] "
     "[--from-uploads --state-dir DIR] [--overwrite]\n"
     "INPUT_PATH holds the published counts, or with --from-uploads the delivered CSV lines."
 )
@@ -165,6 +165,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--census-code-column", default="area_code")
     parser.add_argument("--census-residents-column")
     parser.add_argument("--overwrite", action="store_true")
+    parser.add_argument("--format", choices=["parquet", "csv"], help="input format; by default from the extension")
     parser.add_argument("--from-uploads", action="store_true")
     parser.add_argument("--state-dir")
     opts = parser.parse_args(args)
@@ -174,17 +175,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if spark is None:
         spark = SparkSession.builder.appName("incident-reports").getOrCreate()
     params = dict(borough=opts.borough, major_category=opts.major_category, census_column=opts.census_column)
-    months = read_months(spark, opts.months)
+    months = read_months(spark, opts.months, opts.format)
     census = read_census(
-        spark, opts.census, code_column=opts.census_code_column, residents_column=opts.census_residents_column
+        spark, opts.census, opts.format, code_column=opts.census_code_column, residents_column=opts.census_residents_column
     )
     if opts.from_uploads:
-        uploads = conform(read_any(spark, opts.counts), UPLOAD_COLUMNS)
+        uploads = conform(read_any(spark, opts.counts, opts.format), UPLOAD_COLUMNS)
         manifest = run_reports_from_uploads(
             uploads, months, census, opts.output_dir, opts.state_dir, overwrite=opts.overwrite, **params
         )
     else:
-        manifest = run_reports(read_counts(spark, opts.counts), months, census, opts.output_dir, opts.overwrite, **params)
+        counts = read_counts(spark, opts.counts, opts.format)
+        manifest = run_reports(counts, months, census, opts.output_dir, opts.overwrite, **params)
     for row in manifest.collect():
         print(f"{row.report}\t{row.rows}")
     return 0

@@ -124,6 +124,16 @@ def test_command_line_with_code_and_year_named_census_columns(spark, capsys):
     rate = read_report_csv(spark, os.path.join(out, "criminality"),
                            "borough string, avgCrimesPerYear bigint, population bigint, rate int").collect()
     assert [tuple(r) for r in rate] == [("North", 14, 100, 14)]
+    # The same inputs as extension-less folders, with the format given explicitly.
+    renamed = {}
+    for name in ("facts", "months", "census"):
+        renamed[name] = os.path.join(folder, f"{name}_dir")
+        os.makedirs(renamed[name])
+        os.replace(os.path.join(folder, f"{name}.csv"), os.path.join(renamed[name], "part-0.csv"))
+    args = [renamed["facts"], os.path.join(folder, "out2"), "--census", renamed["census"], "--months", renamed["months"],
+            "--census-code-column", "Codes", "--census-residents-column", "2011", "--borough", "North",
+            "--major-category", "Theft", "--format", "csv"]
+    assert batch_job.main(args, spark=spark) == 0
 
 
 def test_tables_read_from_csv_files(spark, sf001):
