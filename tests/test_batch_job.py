@@ -150,3 +150,10 @@ def test_tables_read_from_csv_files(spark, sf001):
                      [tuple(r) for r in reports.borough_rate(parquet.counts, parquet.census).collect()])
     assert_same_rows(reports.monthly_totals(csv.counts, csv.months),
                      [tuple(r) for r in reports.monthly_totals(parquet.counts, parquet.months).collect()])
+
+
+def test_tables_reject_unknown_format(spark, sf001):
+    from incidentlens.sources.tables import Tables
+
+    with pytest.raises(ValueError):
+        Tables(spark, sf001, file_format="json")
