@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from incidentlens.llm.text_batches import _ORDER, ALPHANUMERIC, mix, span_hashes, text_slices, word_bounds
+from incidentlens.llm.text_batches import ORDER, ALPHANUMERIC, mix, span_hashes, text_slices, word_bounds
 
 WINDOW_WORDS = 13
 #: Benchmark words in one set of search tables; larger benchmarks are searched for in turns.
@@ -47,9 +47,9 @@ class Patterns(NamedTuple):
 
 def _blocks(hashes: np.ndarray, length: int) -> np.ndarray:
     """For each word, a hash of the block that it ends: two words, or one where windows have one."""
-    blocks = hashes * _ORDER[0]
+    blocks = hashes * ORDER[0]
     if length > 1:
-        blocks[1:] += hashes[:-1] * _ORDER[1]
+        blocks[1:] += hashes[:-1] * ORDER[1]
     return mix(blocks)
 
 

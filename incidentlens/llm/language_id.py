@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from incidentlens.llm.text_batches import _ORDER, ANY_CASE, mix, text_slices
+from incidentlens.llm.text_batches import ORDER, ANY_CASE, mix, text_slices
 
 #: Bytes in an n-gram, with one blank for anything between words.
 GRAM_BYTES = 4
@@ -51,7 +51,7 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     n = max(0, len(values) - GRAM_BYTES + 1)
     total = np.zeros(n, np.uint64)
     for k in range(GRAM_BYTES):
-        total += values[k : k + n] * _ORDER[k]
+        total += values[k : k + n] * ORDER[k]
     inside = np.ones(n, bool)
     for k in range(1, GRAM_BYTES):
         across = firsts[1:-1] - k

@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = written(small.select("e.a", F.col("e.low").alias("b")).where("a != b").distinct(), "links")
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("sum(cast(xxhash64(b, a) as decimal(20)))")).first()
         if now == state:
-            return edges.select(F.col("a").alias("item"), F.col("b").alias("component"))
+            return edges.union(edges.select("b", "b").distinct()).toDF("item", "component")
         state = now
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from incidentlens.llm.text_batches import _ORDER, mix
+from incidentlens.llm.text_batches import ORDER, mix
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -26,7 +26,7 @@ def set_hashes(keys: np.ndarray, sizes: np.ndarray, owner_bits: int) -> tuple[np
     firsts = np.cumsum(sizes) - sizes
     filled = sizes > 0
     out = []
-    for salt in (np.uint64(0), _ORDER[-2]):
+    for salt in (np.uint64(0), ORDER[-2]):
         sums = np.zeros(len(sizes), np.uint64)
         if len(keys):
             sums[filled] = np.add.reduceat(mix(items ^ salt), firsts[filled])
@@ -62,7 +62,7 @@ def signatures(keys: np.ndarray, n_sets: int, owner_bits: int, bin_bits: int) ->
 def band_keys(minima: np.ndarray, rows: int, bands: int) -> np.ndarray:
     """One 64-bit bucket key for each band of ``rows`` minima."""
     parts = minima[:, : rows * bands].reshape(len(minima), bands, rows)
-    total = np.tile(np.arange(bands, dtype=np.uint64) * _ORDER[-3], (len(minima), 1))
+    total = np.tile(np.arange(bands, dtype=np.uint64) * ORDER[-3], (len(minima), 1))
     for k in range(rows):
-        total += parts[:, :, k] * _ORDER[k]
+        total += parts[:, :, k] * ORDER[k]
     return mix(total)

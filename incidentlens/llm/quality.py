@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from incidentlens.llm.language_id import held_out
-from incidentlens.llm.text_batches import _ORDER, EXACT_CASE, NOT_BLANK, mix, span_hashes, text_slices, word_bounds
+from incidentlens.llm.text_batches import ORDER, EXACT_CASE, NOT_BLANK, mix, span_hashes, text_slices, word_bounds
 
 #: Labelled texts used for training, at most; chosen by a hash of doc_id.
 TRAINING_TEXTS = 3000
@@ -44,8 +44,8 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, n
     n = max(0, len(data) - GRAM_BYTES + 1)
     grams = np.zeros(n, np.uint64)
     for k in range(GRAM_BYTES):
-        grams += EXACT_CASE[data[k : k + n]] * _ORDER[k]
-    pairs = mix((words[1:] ^ words[:-1]) + _ORDER[9])
+        grams += EXACT_CASE[data[k : k + n]] * ORDER[k]
+    pairs = mix((words[1:] ^ words[:-1]) + ORDER[9])
     return [(slot(words), firsts), (slot(pairs), np.minimum(firsts, len(pairs))), (slot(mix(grams)), np.minimum(offsets, n))]
 
 

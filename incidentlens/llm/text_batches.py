@@ -27,7 +27,7 @@ _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 EXACT_CASE = _RANDOM.integers(1, 2**64, 256, dtype=np.uint64)
 #: Byte values for hashing that make no difference between A-Z and a-z.
 ANY_CASE = EXACT_CASE[_LOWER]
-_ORDER = _RANDOM.integers(1, 2**64, 512, dtype=np.uint64) | np.uint64(1)
+ORDER = _RANDOM.integers(1, 2**64, 512, dtype=np.uint64) | np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -100,13 +100,13 @@ def shingles(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndar
     n = max(0, len(hashes) - size + 1)
     total = np.zeros(n, np.uint64)
     for k in range(size):
-        total += hashes[k : k + n] * _ORDER[k]
+        total += hashes[k : k + n] * ORDER[k]
     owner = np.repeat(np.arange(len(counts)), counts)
     whole = owner[:n] == owner[size - 1 :] if n else np.zeros(0, bool)
     short = np.flatnonzero((counts > 0) & (counts < size))
     rest = np.zeros(len(short), np.uint64)
     for k in range(size - 1):
         has = counts[short] > k
-        rest[has] += hashes[firsts[short[has]] + k] * _ORDER[k]
-    rest += counts[short].astype(np.uint64) * _ORDER[-1]
+        rest[has] += hashes[firsts[short[has]] + k] * ORDER[k]
+    rest += counts[short].astype(np.uint64) * ORDER[-1]
     return np.concatenate((owner[:n][whole], short)), mix(np.concatenate((total[whole], rest)))
