@@ -71,9 +71,9 @@ def link_by_stars(spark: SparkSession, members: DataFrame, confirmed: Callable[[
             .where("low < high")
             .select("key", F.col("hub").bitwiseXOR(order).alias("hub"))
         )
-        pairs = labelled.join(hubs, "key").where("item != hub").select("item", "component", "hub").distinct()
         of_hub = components.select(F.col("item").alias("hub"), F.col("component").alias("hub_component"))
-        apart = pairs.join(of_hub, "hub", "left").where(F.col("component") != F.coalesce("hub_component", "hub"))
+        placed = hubs.join(of_hub, "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub"))
+        apart = labelled.join(placed, "key").where("component != hub_component")
         found = written(confirmed(apart.select(F.greatest("item", "hub").alias("a"), F.least("item", "hub").alias("b")).distinct()), "links")
         if found.isEmpty():
             return components
