@@ -121,8 +121,10 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
         .where("n > 1")
         .drop("n")
     )
-    revisits = (F.col("page_id") < F.col("original")) & (F.col("payload_bytes") >= least_revisit_bytes)
-    rows = keyed.join(originals, "sha1", "left").withColumn("refers_to", F.when(revisits, F.col("original"))).drop("original")
+    small = keyed.where(F.col("payload_bytes") >= least_revisit_bytes).select("page_id", "sha1")
+    # Written first, so that Spark knows its size and can spare the pages a shuffle if it is small.
+    revisits = written(small.join(originals, "sha1").where("page_id < original").distinct().withColumnRenamed("original", "refers_to"), "revisits")
+    rows = keyed.join(revisits, ["page_id", "sha1"], "left")
     lean = rows.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
     date = (captured_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     ordered = lean.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
