@@ -19,7 +19,7 @@ from incidentlens.llm.text_batches import ORDER, ANY_CASE, mix, text_slices
 
 #: Bytes in an n-gram, with one blank for anything between words.
 GRAM_BYTES = 4
-#: Labelled texts that each language is learned from, at most.
+#: Labelled texts that each language is learned from, about, if it has more.
 TEXTS_PER_LANGUAGE = 1500
 #: N-grams that each language's filter holds, at most, and the share of texts that must have one.
 GRAMS_PER_LANGUAGE, MIN_TEXT_SHARE = 20_000, 0.004
@@ -81,17 +81,17 @@ def _text_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(labelled: DataFrame) -> LanguageFilters:
     """Learn filters from ``labelled`` (doc_id, text, lang) rows; those without a label don't count.
 
-    At most ``TEXTS_PER_LANGUAGE`` texts are used for each language, chosen by a hash of doc_id.
+    Of a language with more than ``TEXTS_PER_LANGUAGE`` texts about so many are used, chosen by a
+    hash of doc_id.
     """
     rows = labelled.where("lang is not null and text is not null")
     totals = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(totals, key=lambda x: (-totals[x], x))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
-    texts = rows.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("lang", F.col("text").cast("string"))
+    of_language = lambda values: F.create_map([F.lit(x) for pair in values.items() for x in pair])[F.col("lang")] if values else F.lit(1.0)
+    part = {x: min(1.0, TEXTS_PER_LANGUAGE / n) for x, n in totals.items()}
+    texts = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < of_language(part) * (1 << 20)).select("lang", F.col("text").cast("string"))
     counts = texts.mapInArrow(_text_grams, "lang string, gram long").groupBy("lang", "gram").count()
-    used = {x: min(n, TEXTS_PER_LANGUAGE) for x, n in totals.items()}
-    share = F.col("count") / F.create_map([F.lit(x) for pair in used.items() for x in pair])[F.col("lang")] if used else F.lit(0.0)
+    share = F.col("count") / of_language({x: float(min(n, TEXTS_PER_LANGUAGE)) for x, n in totals.items()})
     common = counts.withColumn("share", share).where(F.col("share") >= MIN_TEXT_SHARE)
     # An n-gram that is much more common elsewhere says little about a language.
     telling = common.withColumn("most", F.max("share").over(Window.partitionBy("gram"))).where("share >= 0.3 * most")
