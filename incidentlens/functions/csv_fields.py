@@ -1,9 +1,8 @@
 """Splitting one delivered CSV line into fields, with Spark built-ins only.
 
-A comma separates fields only outside double quotes. The line is split at every comma, then
-neighbouring pieces are merged back while a quote is open (an odd number of quotes so far),
-with the ``aggregate`` higher-order function. This runs in the JVM in time linear in the line,
-with no regular-expression backtracking, so junk lines thousands of characters long are cheap.
+A comma separates fields only outside double quotes. The line is cut at its quotes, commas in
+every other piece are masked, and then the line is split at the commas that are left. Each step
+takes time linear in the line, so junk lines of many thousand characters or fields are cheap.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 QUOTE = '"'
+# A masked comma, and the mask's own first character where a line already holds it.
+MASK, MASKED_COMMA, MASKED_MASK = "\x01", "\x01c", "\x01m"
 
 
 def drop_one_trailing_cr(line: Column) -> Column:
@@ -26,26 +27,17 @@ def quote_count(text: Column) -> Column:
 def split_fields(text: Column) -> Column:
     """Field values of a line, split at commas outside double quotes and unquoted.
 
-    Lines without a quote, the common case, take a plain ``split`` (nothing to unquote); only
-    lines holding a quote go through the merge and unquoting, which Spark evaluates without
-    code generation.
+    Lines without a quote, the common case, take a plain ``split``; only lines holding a quote
+    go through masking and unquoting, which Spark evaluates without code generation.
     """
-    pieces = F.split(text, ",", -1)
-    start = F.struct(F.array().cast("array<string>").alias("fields"), F.lit(False).alias("open"))
+    pieces = F.split(F.replace(text, F.lit(MASK), F.lit(MASKED_MASK)), QUOTE, -1)
+    masked = F.transform(pieces, lambda x, i: F.when(i % 2 == 1, F.replace(x, F.lit(","), F.lit(MASKED_COMMA))).otherwise(x))
 
-    def step(acc: Column, piece: Column) -> Column:
-        odd = (quote_count(piece) % 2) == 1
-        fields = acc["fields"]
-        merged = F.concat(
-            F.slice(fields, 1, F.size(fields) - 1),
-            F.array(F.concat(F.element_at(fields, -1), F.lit(","), piece)),
-        )
-        return F.when(
-            acc["open"], F.struct(merged.alias("fields"), (acc["open"] != odd).alias("open"))
-        ).otherwise(F.struct(F.concat(fields, F.array(piece)).alias("fields"), odd.alias("open")))
+    def restored(field: Column) -> Column:
+        return unquote(F.replace(F.replace(field, F.lit(MASKED_COMMA), F.lit(",")), F.lit(MASKED_MASK), F.lit(MASK)))
 
-    merged_fields = F.aggregate(pieces, start, step, lambda acc: F.transform(acc["fields"], unquote))
-    return F.when(F.instr(text, QUOTE) == 0, pieces).otherwise(merged_fields)
+    quoted = F.transform(F.split(F.array_join(masked, QUOTE), ",", -1), restored)
+    return F.when(F.instr(text, QUOTE) == 0, F.split(text, ",", -1)).otherwise(quoted)
 
 
 def has_unclosed_quote(text: Column) -> Column:
@@ -67,4 +59,4 @@ def field_value(values: Column, position: Column) -> Column:
 
 def is_int32_text(text: Column) -> Column:
     """Null, or an optionally signed decimal integer within the 32-bit range."""
-    return text.isNull() | (text.rlike(r"^[+-]?[0-9]+$") & text.try_cast("int").isNotNull())
+    return text.isNull() | (text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast("int").isNotNull())

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from incidentlens.sources.tables import CENSUS_COLUMNS, COUNT_COLUMNS, MONTH_COLUMNS, conform
 
-# Options that keep labels exactly as written: no trimming of leading or trailing spaces.
+# Options that keep labels exactly as written: no trimming of leading or trailing spaces, and
+# quotes doubled inside quoted fields, as standard CSV has them, instead of Spark's backslashes.
 CSV_READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "false",
+    "escape": '"',
     "encoding": "UTF-8",
 }
 

@@ -87,7 +87,7 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         if self.file_format == "csv":
             return self.spark.read.options(
-                header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+                header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", escape='"'
             ).csv(f"{self.tables_dir.rstrip('/')}/{name}.csv")
         return read_parquet_table(self.spark, self.tables_dir, name)
 
