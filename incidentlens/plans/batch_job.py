@@ -26,7 +26,7 @@ from incidentlens.plans import reports
 from incidentlens.plans.breakdowns import monthly_summary
 from incidentlens.plans.reports import DEFAULT_BOROUGH, DEFAULT_CENSUS_COLUMN, DEFAULT_MAJOR_CATEGORY
 from incidentlens.plans.uploads import INCREMENTAL_UPLOAD_LOAD_SQL, UploadCountTable
-from incidentlens.session import new_scratch_path
+from incidentlens.session import new_scratch_path, path_exists
 from incidentlens.sinks.csv_report import write_report_csv, written_row_count
 from incidentlens.sources.csv_files import read_any, read_census, read_counts, read_months
 from incidentlens.sources.tables import UPLOAD_COLUMNS, Tables, conform
@@ -91,6 +91,9 @@ def write_reports(built: dict[str, DataFrame], output_dir: str, overwrite: bool
     """Write every report under ``output_dir``; return (report, rows) read back from the files."""
     spark = next(iter(built.values())).sparkSession
     out = output_dir.rstrip("/")
+    taken = [] if overwrite else [name for name in REPORT_NAMES if path_exists(spark, f"{out}/{name}")]
+    if taken:
+        raise FileExistsError(f"nothing was written, as {out} already has {', '.join(taken)}")
     # The reports are independent small jobs; submitting them together lets the scheduler run
     # their tasks side by side instead of paying each job's latency in turn.
     with ThreadPoolExecutor(max_workers=len(REPORT_NAMES)) as pool:

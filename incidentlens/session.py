@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -32,9 +34,9 @@ def local_session(app_name: str = "incidentlens", cores: int | str = "*", shuffl
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, written reports and stream checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only when no folder is
-    configured (a laptop or a test) is a fresh local one created and registered as the
-    checkpoint folder of this session.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a session in local mode
+    (a laptop or a test) may lack it: a fresh local folder is then created and registered as its
+    checkpoint folder. On a cluster, executors would each write to a disk of their own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +48,9 @@ def scratch_root(spark: SparkSession) -> str:
         context = None
     configured = context.getCheckpointDir() if context is not None else None
     if not configured:
+        master = context.master if context is not None else "a remote session"
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share ({master} has none)")
         configured = tempfile.mkdtemp(prefix="incidentlens-")
         if context is not None:
             context.setCheckpointDir(configured)
@@ -56,3 +61,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared scratch folder that no earlier run has used."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; any other trouble with the path is raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True

@@ -58,10 +58,8 @@ def run_job(spark: SparkSession, opts: argparse.Namespace) -> DataFrame:
         job.run(upload_stream(spark, opts.input, per_trigger))
         return job.current()
     job = StreamingRevisions(spark, opts.state)
-    job.run(revision_stream(spark, opts.input, per_trigger))
-    if opts.compact:
-        job.winners.compact(["revised_at", "revision_id", "value"])
-    return job.current(read_counts(spark, opts.counts))
+    job.run(revision_stream(spark, opts.input, per_trigger), read_counts(spark, opts.counts))
+    return job.current()
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:

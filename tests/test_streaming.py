@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from conftest import assert_same_rows
 
 from incidentlens.operators.aggregates import YEARLY_SUM
 from incidentlens.plans import reports, revisions, uploads
-from incidentlens.sources.tables import Tables
+from incidentlens.sources.tables import COUNT_COLUMNS, REVISION_COLUMNS, Tables
 from incidentlens.streaming.loads import (
     StreamingRevisions,
     StreamingUploadTable,
@@ -103,6 +104,8 @@ def test_upload_lines_before_their_header(spark, sf001):
     pq.write_table(lines.filter(is_header), os.path.join(folder, "b.parquet"))
     job.run(upload_stream(spark, folder))
     expected = uploads.latest_delivery_rows(uploads.parse_uploads(t.uploads), t.uploads.select(*uploads.DELIVERY))
+    stored = spark.read.parquet(f"{job.root}/judged").where("status = 'good'")
+    assert stored.count() == uploads.parse_uploads(t.uploads).count()
     assert_same_rows(job.current(), [tuple(r) for r in expected.collect()])
 
 
@@ -110,9 +113,23 @@ def test_revision_upsert_stream(spark, tables_dir):
     t = Tables(spark, tables_dir)
     job = StreamingRevisions(spark, tempfile.mkdtemp(prefix="sru-"))
     stream_in_two_runs(f"{tables_dir}/count_revisions.parquet",
-                       lambda d: revision_stream(spark, d, max_files_per_trigger=1), job.run)
+                       lambda d: revision_stream(spark, d, max_files_per_trigger=1), lambda stream: job.run(stream, t.counts))
     expected = revisions.apply_count_revisions(t.counts, t.revisions)
-    assert_same_rows(job.current(t.counts), [tuple(r) for r in expected.collect()])
+    assert_same_rows(job.current(), [tuple(r) for r in expected.collect()])
+
+
+def test_a_revision_rewrites_only_its_month(spark):
+    row = lambda area, month, value: (area, "North", "Theft", "Shop", value, 2015, month, datetime(2015, 6, 1))
+    table = revisions.RevisedCountTable(spark, tempfile.mkdtemp(prefix="revised-") + "/counts")
+    table.create(spark.createDataFrame([row("A", 1, 5), row("B", 2, 6)], ", ".join(f"{n} {t}" for n, t in COUNT_COLUMNS)))
+    files = lambda month: set(os.listdir(f"{table.path}/year=2015/month={month}"))
+    before = {month: files(month) for month in (1, 2)}
+    fields = ", ".join(f"{n} {t}" for n, t in REVISION_COLUMNS)
+    withdrawn = [(1, "B", "North", "Theft", "Shop", 2015, 2, None, datetime(2016, 1, 1))]
+    for _ in range(2):
+        table.merge(revisions.winning_revisions(spark.createDataFrame(withdrawn, fields)))
+        assert [r.lsoa_code for r in table.current().collect()] == ["A"]
+    assert files(1) == before[1] and files(2) != before[2]
 
 
 def test_command_line_runs_catch_up(spark, sf001, capsys):
