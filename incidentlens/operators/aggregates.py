@@ -23,13 +23,15 @@ def yearly_sums(df: DataFrame, keys: Sequence[str], period: str = "year", measur
     return df.groupBy(*keys, period).agg(F.sum(measure).alias(YEARLY_SUM))
 
 
-def mean_of_yearly_sums(yearly: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def mean_of_yearly_sums(yearly: DataFrame, keys: Sequence[str], name: str, wide: bool = False) -> DataFrame:
     """Average the yearly sums per key and truncate toward zero.
 
     Years whose sum is null (no non-null value) are not counted; a zero sum is. A null period
     is a period of its own. The result is null when every yearly sum is null.
+    It is an int, which raises beyond 2,147,483,647, or a bigint if ``wide``.
     """
-    return yearly.groupBy(*keys).agg(truncate_to_int(F.avg(YEARLY_SUM)).alias(name))
+    mean = F.avg(YEARLY_SUM)
+    return yearly.groupBy(*keys).agg((mean.cast("long") if wide else truncate_to_int(mean)).alias(name))
 
 
 def yearly_mean(
@@ -38,13 +40,14 @@ def yearly_mean(
     name: str,
     period: str = "year",
     measure: str = "value",
+    wide: bool = False,
 ) -> DataFrame:
-    """Mean yearly total of ``measure`` per key, truncated to an int: columns ``keys + [name]``.
+    """Mean yearly total of ``measure`` per key, truncated to an int (a bigint if ``wide``): columns ``keys + [name]``.
 
     It is computed from the rows, never from a finer report, so it can exceed the sum of its
     parts' truncated means. Labels group exactly as written and null keys form a group.
     """
-    return mean_of_yearly_sums(yearly_sums(df, keys, period, measure), keys, name)
+    return mean_of_yearly_sums(yearly_sums(df, keys, period, measure), keys, name, wide)
 
 
 def rollup_sum(report: DataFrame, key: str, measure: str, name: str) -> DataFrame:

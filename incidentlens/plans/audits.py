@@ -41,20 +41,19 @@ def column_null_profile(counts: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(counts.columns)}, {pairs}) AS (column_name, nulls)", "_rows AS rows")
 
 
+def label_counts(counted: DataFrame, columns: list[str] = LABEL_NAMES) -> DataFrame:
+    """(column_name, label, rows): how many rows have each label, from counts per combination of labels."""
+    labels = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in columns]))
+    pairs = counted.select(labels.alias("l"), "rows").where(F.col("l.label").isNotNull())
+    return pairs.groupBy("l.column_name", "l.label").agg(F.sum("rows").alias("rows"))
+
+
 def label_variants(counts: DataFrame) -> DataFrame:
     """Labels written in several ways (case, outer spaces, Unicode form) within one column.
 
-    Rows per written label are counted first, so normalisation runs on distinct labels only.
+    Rows are counted per combination of labels first, so all else runs on a small table.
     """
-    per_label = (
-        counts.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in LABEL_NAMES
-        ])).alias("l"))
-        .select("l.column_name", "l.label")
-        .where(F.col("label").isNotNull())
-        .groupBy("column_name", "label")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    per_label = label_counts(counts.groupBy(*LABEL_NAMES).agg(F.count(F.lit(1)).alias("rows")))
     normalized = per_label.withColumn("normalized", normalized_label("label"))
     spellings = normalized.groupBy("column_name", "normalized").agg(F.count(F.lit(1)).alias("_spellings"))
     variants = normalized.join(spellings.where(F.col("_spellings") > 1), ["column_name", "normalized"], "inner")

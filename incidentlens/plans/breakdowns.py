@@ -36,10 +36,11 @@ def borough_minor_avg(counts: DataFrame) -> DataFrame:
 def category_rollup(counts: DataFrame) -> DataFrame:
     """Yearly means at the type, group and overall level, each computed from the rows.
 
-    One scan: grouping sets produce the yearly sums of all three levels together, and
-    ``grouping_id`` tells a rolled-up label from a null label written in the data.
+    The rows are summed by year, group and type first; grouping sets then roll that small result
+    up, and ``grouping_id`` tells a rolled-up label from a null label written in the data.
     """
-    yearly = counts.groupingSets(
+    by_type = group_total(counts, ["year", "major_category", "minor_category"], name="value")
+    yearly = by_type.groupingSets(
         [["year", "major_category", "minor_category"], ["year", "major_category"], ["year"]],
         "year", "major_category", "minor_category",
     ).agg(F.sum("value").alias(YEARLY_SUM), F.grouping_id().alias("_level_id"))

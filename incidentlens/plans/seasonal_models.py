@@ -1,105 +1,110 @@
-"""Seasonal models of monthly counts: a twelve-month forecast per district, and flags for area
-counts far above what that area, offence type and calendar month usually record.
+"""Seasonal models of monthly counts: a forecast per district with a held-out year to check it,
+and flags for area counts far above what is usual for the area, offence type and season.
 
-Both work on aggregates (district x month, or area x type x month across years), built with
-keyed aggregations, joins and windows over a few rows each; nothing is collected to the driver.
+Both work on aggregates of the counts and use the whole history; nothing is collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlens.functions.columns import month_index
-from incidentlens.operators.aggregates import group_total
 from incidentlens.operators.calendar import valid_calendar_rows
+from incidentlens.plans.audits import split_quarantine
+from incidentlens.plans.cleaning import canonical_labels, clean_counts, with_canonical_labels
 from incidentlens.sources.tables import Tables
 
-# Forecast: how many recent years form the seasonal profile, and how far ahead to forecast.
-PROFILE_YEARS = 3
 HORIZON_MONTHS = 12
-# Anomalies: a count is flagged when it exceeds the mean of the other years' counts for the
-# same area, type and calendar month by this many standard deviations and by at least
-# MIN_EXCESS incidents, with at least MIN_OTHER_YEARS other years to compare with.
-Z_THRESHOLD = 3.0
-MIN_EXCESS = 5
-MIN_OTHER_YEARS = 2
-
-
-def monthly_count_forecast(
-    counts: DataFrame, profile_years: int = PROFILE_YEARS, horizon: int = HORIZON_MONTHS
-) -> DataFrame:
-    """Forecast each district's monthly incidents for the ``horizon`` months after its last month.
-
-    forecast = mean of the same calendar month over the last ``profile_years`` years, scaled by
-    the ratio of the last twelve months' total to the profile's yearly total, so a district
-    whose level has moved carries its latest level forward with its usual seasonal shape.
-    Columns: borough, year, month, forecast, profile_months (observations behind the profile).
-    """
+# Share of the latest year in a district's level; the rest comes from the year before it.
+LATEST_YEAR_WEIGHT = 0.7
+# A count is flagged when it exceeds its baseline by this many times sqrt(baseline + 1).
+FLAG_DEVIATIONS = 5
+
+
+def _district_months(counts: DataFrame) -> DataFrame:
+    """(borough, last, mi, total): every month from the first to the last of the table, for each district."""
     rows = valid_calendar_rows(counts).where(F.col("borough").isNotNull() & F.col("value").isNotNull())
-    monthly = group_total(rows, ["borough", "year", "month"]).withColumn("mi", month_index("year", "month"))
-    last = monthly.groupBy("borough").agg(F.max("mi").alias("last_mi"))
-    recent = monthly.join(last, "borough").where(F.col("mi") > F.col("last_mi") - 12 * profile_years)
-    profile = recent.groupBy("borough", "month").agg(
-        F.avg("total").alias("seasonal_mean"), F.count(F.lit(1)).alias("profile_months")
+    written = rows.groupBy("borough", month_index("year", "month").alias("mi")).agg(
+        F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows")
     )
-    level = recent.groupBy("borough").agg(
-        F.sum(F.when(F.col("mi") > F.col("last_mi") - 12, F.col("total"))).alias("last_12"),
-    )
-    yearly_profile = profile.groupBy("borough").agg(F.sum("seasonal_mean").alias("profile_year"))
-    scale = level.join(yearly_profile, "borough").select(
-        "borough", F.coalesce(F.try_divide(F.col("last_12"), F.col("profile_year")), F.lit(1.0)).alias("scale")
-    )
-    targets = last.select(
-        "borough", F.explode(F.sequence(F.col("last_mi") + 1, F.col("last_mi") + horizon)).alias("target_mi")
-    ).select(
-        "borough",
-        F.floor(F.col("target_mi") / 12).cast("int").alias("year"),
-        (F.col("target_mi") % 12 + 1).cast("int").alias("month"),
+    monthly = with_canonical_labels(written, canonical_labels(written, ["borough"]), ["borough"])
+    merged = monthly.groupBy("borough", "mi").agg(F.sum("total").alias("total"))
+    districts = merged.groupBy("borough").agg(F.min("mi").alias("first"), F.max("mi").alias("last"))
+    # This window sees one row per district.
+    table = Window.partitionBy()
+    spans = districts.select("borough", F.min("first").over(table).alias("first"), F.max("last").over(table).alias("last"))
+    months = spans.select("borough", "last", F.explode(F.sequence("first", "last")).alias("mi"))
+    return months.join(merged, ["borough", "mi"], "left").select("borough", "last", "mi", F.coalesce("total", F.lit(0)).alias("total"))
+
+
+def _forecast_after(history: DataFrame, end: str) -> DataFrame:
+    """Forecasts for the twelve months after month number ``end``, from the months up to it.
+
+    A district's seasonal shape is the median of each calendar month over all years. Its level
+    is how far the months of the latest two years lie from that shape, again by medians, so
+    that single outliers move neither.
+    """
+    known = history.withColumn("end", F.expr(end)).where("mi <= end").withColumn("month", F.col("mi") % 12)
+    shape = known.groupBy("borough", "month").agg(F.median("total").alias("usual"))
+    ratio = F.col("total") / F.when(F.col("usual") > 0, F.col("usual"))
+    levels = known.where(F.col("mi") > F.col("end") - 24).join(shape, ["borough", "month"]).groupBy("borough", "end").agg(
+        F.median(F.when(F.col("mi") > F.col("end") - 12, ratio)).alias("latest"),
+        F.median(F.when(F.col("mi") <= F.col("end") - 12, ratio)).alias("before"),
     )
-    joined = targets.join(profile, ["borough", "month"], "left").join(scale, "borough", "left")
+    latest = F.coalesce("latest", F.lit(1.0))
+    level = LATEST_YEAR_WEIGHT * latest + (1 - LATEST_YEAR_WEIGHT) * F.coalesce("before", latest)
+    # A district without incidents in the whole latest year has stopped reporting.
+    scaled = levels.select("borough", "end", F.when(latest > 0, level).otherwise(0.0).alias("level"))
+    ahead = scaled.select("*", F.explode(F.sequence(F.col("end") + 1, F.col("end") + HORIZON_MONTHS)).alias("mi"))
+    joined = ahead.withColumn("month", F.col("mi") % 12).join(shape, ["borough", "month"], "left")
     return joined.select(
-        "borough", "year", "month",
-        (F.coalesce(F.col("seasonal_mean"), F.lit(0.0)) * F.col("scale")).alias("forecast"),
-        F.coalesce(F.col("profile_months"), F.lit(0)).cast("int").alias("profile_months"),
+        "borough", F.floor(F.col("mi") / 12).cast("int").alias("year"), (F.col("mi") % 12 + 1).cast("int").alias("month"),
+        F.greatest(F.coalesce("usual", F.lit(0.0)) * F.col("level"), F.lit(0.0)).alias("forecast"),
     )
 
 
-OBSERVATION_KEYS = ["lsoa_code", "borough", "major_category", "minor_category", "year", "month"]
-SEASON_KEYS = ["lsoa_code", "borough", "major_category", "minor_category", "month"]
+def monthly_count_forecast(counts: DataFrame) -> DataFrame:
+    """Each district's expected monthly incidents: the latest twelve months and the next twelve.
 
+    The table's latest month is the same for all districts. The twelve months up to it are held
+    out: they are forecast from earlier months alone, to be compared with what was recorded. The
+    twelve months after it are forecast from the whole history. Spellings of one district count
+    as one, and months without rows as 0.
+    """
+    history = _district_months(counts)
+    return _forecast_after(history, "last - 12").unionByName(_forecast_after(history, "last"))
+
+
+AREA_TYPE = ["lsoa_code", "major_category", "minor_category"]
 
-def area_count_anomalies(
-    counts: DataFrame, z: float = Z_THRESHOLD, min_excess: int = MIN_EXCESS, min_other_years: int = MIN_OTHER_YEARS
-) -> DataFrame:
-    """Area counts unusually high for their area, offence type and calendar month.
 
-    Each (area, type, year, month) total is compared with the same area, type and calendar
-    month in the other years (leave-one-out mean and standard deviation), so an outlier does
-    not raise its own baseline. The comparison is a window over those few yearly rows. Rows
-    with a missing key, year, month or value are not judged.
+def area_count_anomalies(counts: DataFrame) -> DataFrame:
+    """Area counts that are unusually high for their area, offence type and calendar month.
+
+    Clean rows are summed per area, type and month. A count's baseline is the mean of the counts
+    of the same area, type and calendar month in other years; failing that, of the area's other
+    counts of the type; failing that, of other areas' counts of the type. ``basis`` tells which.
+    The count itself is never in its baseline, and only a type's single count has none.
     """
-    rows = valid_calendar_rows(counts).dropna(subset=["lsoa_code", "borough", "major_category", "minor_category", "value"])
-    obs = group_total(rows, OBSERVATION_KEYS, name="value")
-    # One window partition per (area, type, calendar month) holds at most one row per year.
-    season = Window.partitionBy(*SEASON_KEYS)
-    with_season = obs.select(
-        *OBSERVATION_KEYS, "value",
-        F.count(F.lit(1)).over(season).alias("_n"),
-        F.sum("value").over(season).alias("_s"),
-        F.sum(F.col("value").cast("double") * F.col("value")).over(season).alias("_q"),
-    ).where(F.col("_n") - 1 >= min_other_years)
-    others = F.col("_n") - 1
-    mean = (F.col("_s") - F.col("value")) / others
-    var = F.greatest((F.col("_q") - F.col("value").cast("double") * F.col("value")) / others - mean * mean, F.lit(0.0))
-    scored = with_season.select(
-        *OBSERVATION_KEYS, "value",
-        mean.alias("baseline_mean"), F.sqrt(var).alias("baseline_sd"), others.cast("int").alias("other_years"),
+    clean = clean_counts(split_quarantine(counts)[0])
+    observed = clean.groupBy(*AREA_TYPE, "year", "month").agg(F.sum("value").alias("value"))
+    season, area = Window.partitionBy(*AREA_TYPE, "month"), Window.partitionBy(*AREA_TYPE)
+    compared = observed.select(
+        "*",
+        F.count("*").over(season).alias("in_season"), F.sum("value").over(season).alias("of_season"),
+        F.count("*").over(area).alias("in_area"), F.sum("value").over(area).alias("of_area"),
     )
-    excess = F.col("value") - F.col("baseline_mean")
-    flagged = scored.where((excess >= min_excess) & (excess > z * F.col("baseline_sd")))
-    return flagged.withColumn(
-        "z_score", F.when(F.col("baseline_sd") > 0, excess / F.col("baseline_sd"))
+    types = observed.groupBy("major_category", "minor_category").agg(F.count("*").alias("in_type"), F.sum("value").alias("of_type"))
+    judged = compared.join(types, ["major_category", "minor_category"])
+
+    def others(level: str) -> Column:
+        return F.try_divide(F.col(f"of_{level}") - F.col("value"), F.col(f"in_{level}") - 1)
+
+    basis = F.when(F.col("in_season") > 1, "month").when(F.col("in_area") > 1, "area").otherwise("type")
+    found = judged.withColumn("baseline", F.coalesce(others("season"), others("area"), others("type"))).withColumn("basis", basis)
+    return found.where(F.col("value") > F.col("baseline") + FLAG_DEVIATIONS * F.sqrt(F.col("baseline") + 1)).select(
+        *AREA_TYPE, "year", "month", "value", "baseline", "basis"
     )
 
 

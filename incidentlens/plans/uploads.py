@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +22,7 @@ from incidentlens.functions.csv_fields import (
     is_int32_text,
     split_fields,
 )
-from incidentlens.operators.joins import join_checked_lookup
-from incidentlens.session import new_scratch_path
+from incidentlens.session import new_scratch_path, path_exists
 from incidentlens.sources.tables import Tables
 
 DELIVERY = ["source_file", "delivered_at"]
@@ -50,21 +48,6 @@ def delivery_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def spread_small_input(lines: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores, before parsing.
-
-    Parsing is CPU work per line; a small file of one row group is otherwise parsed by a single
-    task. A large input already has many partitions and passes through unchanged (no shuffle).
-    """
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        partitions = lines.rdd.getNumPartitions()
-    except Exception:
-        # A remote (Spark Connect) session exposes neither; leave the input as it is.
-        return lines
-    return lines.repartition(cores) if partitions < cores else lines
-
-
 def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with its status ('header', 'empty', 'good', 'rejected'), reason and fields.
 
@@ -74,11 +57,11 @@ def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     if headers is None:
         headers = delivery_headers(lines)
     text = drop_one_trailing_cr(F.col("line"))
-    prepared = spread_small_input(lines).select(*DELIVERY, "line_no", text.alias("line"))
+    prepared = lines.select(*DELIVERY, "line_no", text.alias("line"))
     data = prepared.where((F.col("line_no") != 1) & (F.col("line") != "")).select(
         "*", split_fields(F.col("line")).alias("_fields"), has_unclosed_quote(F.col("line")).alias("_unclosed")
     )
-    bound = join_checked_lookup(data, headers, DELIVERY, "left")
+    bound = data.join(headers, DELIVERY, "left")
     # Extract each field once; the checks below then read plain columns, which keeps the
     # generated code small and evaluates every field a single time.
     count_ok = (~F.col("_unclosed")) & F.col("header_fields").isNotNull() & (F.size("_fields") == F.col("header_fields"))
@@ -207,10 +190,9 @@ class UploadCountTable:
         return f"{self.root}/applied"
 
     def _read_or_empty(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def applied(self) -> DataFrame:
         return self._read_or_empty(self.applied_path, APPLIED_SCHEMA)
@@ -237,7 +219,7 @@ class UploadCountTable:
         n = chosen.count()
         if n == 0:
             return 0
-        self.write_judged(join_checked_lookup(uploads, chosen, DELIVERY, "left_semi"), run_id)
+        self.write_judged(uploads.join(chosen, DELIVERY, "left_semi"), run_id)
         chosen.withColumn(RUN_ID, F.lit(run_id)).coalesce(1).write.mode("append").parquet(self.applied_path)
         if compact_every is not None and self.runs_since_snapshot() >= compact_every:
             self.compact()

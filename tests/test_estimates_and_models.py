@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 import random
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from incidentlens.plans import areas, estimates, seasonal_models
@@ -55,44 +54,44 @@ def synthetic_counts(spark, years: range, seed: int = 7):
     return spark.createDataFrame(rows, COUNT_DDL)
 
 
-def test_forecast_beats_naive_on_held_out_year(spark):
+def test_forecast_beats_repeating_the_year_before(spark):
     full = synthetic_counts(spark, range(2012, 2019))
-    train = full.where("year < 2018")
-    forecast = seasonal_models.monthly_count_forecast(train).toPandas()
-    actual = full.where("year = 2018").groupBy("borough", "month").agg(F.sum("value").alias("actual")).toPandas()
-    merged = forecast.merge(actual, on=["borough", "month"])
-    assert len(merged) == 24 and (merged.year == 2018).all()
-    mape = (abs(merged.forecast - merged.actual) / merged.actual).mean()
-    last_month = train.where("year = 2017 AND month = 12").groupBy("borough").agg(F.sum("value").alias("naive")).toPandas()
-    naive = merged.merge(last_month, on="borough")
-    naive_mape = (abs(naive.naive - naive.actual) / naive.actual).mean()
-    assert mape < 0.08
-    assert mape < naive_mape
-
-
-def test_anomalies_match_brute_force(spark):
-    rows = []
-    rnd = random.Random(3)
-    for area in ("A1", "A2", "A3"):
-        for y in range(2012, 2019):
-            for m in (1, 2, 3):
-                v = rnd.randint(2, 6)
-                rows.append((area, "North", "Theft", "Shop", v, y, m, None))
-    rows.append(("A1", "North", "Theft", "Shop", 40, 2015, 2, None))  # made-up outlier
-    rows.append(("A2", "North", "Theft", "Shop", None, 2015, 2, None))
-    rows.append((None, "North", "Theft", "Shop", 500, 2015, 2, None))
-    counts = spark.createDataFrame(rows, COUNT_DDL)
-    got = {(r.lsoa_code, r.year, r.month) for r in seasonal_models.area_count_anomalies(counts).collect()}
-
-    pdf = pd.DataFrame(rows, columns=[n for n, _ in COUNT_COLUMNS]).dropna(subset=["lsoa_code", "value"])
-    obs = pdf.groupby(["lsoa_code", "year", "month"], as_index=False)["value"].sum()
-    expected = set()
-    for _, r in obs.iterrows():
-        others = obs[(obs.lsoa_code == r.lsoa_code) & (obs.month == r.month) & (obs.year != r.year)].value
-        if len(others) < seasonal_models.MIN_OTHER_YEARS:
-            continue
-        mean, sd = others.mean(), others.std(ddof=0)
-        if r.value - mean >= seasonal_models.MIN_EXCESS and r.value - mean > seasonal_models.Z_THRESHOLD * sd:
-            expected.add((r.lsoa_code, int(r.year), int(r.month)))
-    assert got == expected
-    assert ("A1", 2015, 2) in got
+    forecast = seasonal_models.monthly_count_forecast(full).toPandas()
+    totals = full.groupBy("borough", "year", "month").agg(F.sum("value").alias("total")).toPandas()
+    earlier = totals.assign(year=totals.year + 1).rename(columns={"total": "earlier"})
+    merged = forecast.merge(totals, on=["borough", "year", "month"]).merge(earlier, on=["borough", "year", "month"])
+    assert len(forecast) == 48 and len(merged) == 24 and (merged.year == 2018).all()
+    assert abs(merged.forecast - merged.total).sum() <= abs(merged.earlier - merged.total).sum()
+
+
+def test_all_districts_are_forecast_for_the_same_months(spark):
+    rows = [("A", "North", "Theft", "Shop", 10 * y + m, y, m, None) for y in (2012, 2013, 2014, 2015, 2016) for m in range(1, 13)]
+    rows += [("B", name, "Theft", "Shop", 5, 2012, m, None) for m in range(1, 13) for name in ("South", "south ")]
+    found = seasonal_models.monthly_count_forecast(spark.createDataFrame(rows, COUNT_DDL)).collect()
+    assert {(r.borough, r.year) for r in found} == {(b, y) for b in ("North", "South") for y in (2016, 2017)}
+    assert all(r.forecast == 0 for r in found if r.borough == "South")
+
+
+def test_old_history_affects_the_forecast(spark):
+    counts = synthetic_counts(spark, range(2010, 2019))
+    changed = counts.withColumn("value", F.expr("case when year < 2014 and month = 5 then value * 3 else value end"))
+    before, after = (
+        {(r.borough, r.year, r.month): r.forecast for r in seasonal_models.monthly_count_forecast(c).collect()} for c in (counts, changed)
+    )
+    assert before[("North", 2019, 5)] != after[("North", 2019, 5)]
+
+
+def test_anomalies_match_hand_written_rows(spark):
+    row = lambda area, value, year, month, minor="Shop": (area, "North", "Theft", minor, value, year, month, None)
+    usual = [row("A1", 4, year, 2) for year in range(2012, 2018)]
+    rows = [
+        *usual, row("A1", 40, 2018, 2), row("A1", 40, 2018, 2),  # loaded twice: counts once
+        row("A2", 3, 2018, 1), row("A2", 60, 2018, 2),  # only other months of the area to compare with
+        row("A3", 90, 2018, 2), row("A4", 99, 2018, 2, "Rare"), row(None, 500, 2018, 2),
+    ]
+    found = {(r.lsoa_code, r.year, r.month): (r.value, r.baseline, r.basis) for r in seasonal_models.area_count_anomalies(spark.createDataFrame(rows, COUNT_DDL)).collect()}
+    assert found == {
+        ("A1", 2018, 2): (40, 4.0, "month"),
+        ("A2", 2018, 2): (60, 3.0, "area"),
+        ("A3", 2018, 2): (90, (6 * 4 + 40 + 3 + 60) / 9, "type"),
+    }
