@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from incidentlens.session import new_scratch_path
 
@@ -48,17 +48,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def link_by_stars(spark: SparkSession, members: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_by_stars(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(item, component) for the items that share buckets and are confirmed to be similar.
 
     ``members`` comes from :func:`shared_buckets`. In each bucket only one item, the hub, is
     compared with the others, so candidates grow with the rows and not with their square. The
-    first hub is the smallest item. While buckets hold items of several components, another hub,
-    chosen by a new random order, is compared with the items outside its component; this ends
-    when a round finds no further link. ``confirmed`` gets pairs (a, b) and returns those that
-    are truly similar.
+    first hub is the smallest item; :func:`link_further` chooses the next ones. ``confirmed``
+    gets pairs (a, b) and returns those that are truly similar.
+    """
+    first = members.where("item != low").select(F.col("item").alias("a"), F.col("low").alias("b")).distinct()
+    return link_further(written(confirmed(first), "links"), members, confirmed)
+
+
+def link_further(links: DataFrame, members: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(item, component) after adding what a single hub for each bucket has missed to ``links``.
+
+    While buckets hold items of several components, another hub, chosen by a new random order, is
+    compared with the items outside its component; this ends when a round finds no further link.
     """
-    links = written(confirmed(members.where("item != low").select(F.col("item").alias("a"), F.col("low").alias("b")).distinct()), "links")
     turn = 0
     while True:
         components = connected_components(links)

@@ -55,7 +55,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, items], ["item", "shingles"])
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text, ...).
 
     Words are runs of anything but white space, with A-Z in lower case. Documents are linked when
@@ -83,7 +83,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("in_a", "in_b"))
         return both.where(100 * common >= MIN_SIMILARITY * (F.size("in_a") + F.size("in_b") - common)).select("a", "b")
 
-    components = link_by_stars(spark, members, confirmed)
+    components = link_by_stars(members, confirmed)
     labels = owners.join(components.withColumnRenamed("item", "owner"), "owner", "left").select("set_a", "set_b", F.coalesce("component", "owner").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(labels, ["set_a", "set_b"], "left").select(
@@ -93,4 +93,4 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def near_duplicates_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, with the one document that each group keeps."""
-    return near_duplicates(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -58,12 +58,12 @@ def test_near_duplicates_match_brute_force(spark, docs):
             # A chain: each copy is changed a little more.
             words[pick.randrange(len(words))] = "changed"
             texts[len(texts) + 1] = " ".join(words)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark, docs(*texts.items())).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs(*texts.items())).collect()}
     assert found == brute_force(texts)
 
 
 def test_near_duplicates_of_an_empty_table(spark, docs):
-    assert near_duplicates(spark, docs((1, "x")).where("false")).count() == 0
+    assert near_duplicates(docs((1, "x")).where("false")).count() == 0
 
 
 def test_lines_repeated_exactly_and_nearly(docs):
