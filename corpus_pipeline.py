@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to a mix of clean, distinct texts for training.
 
-Each stage gets what the one before kept and decides by ``doc_id``, which has to identify a
-document; rows without one are left in. All stages but the last return the columns of the input.
+Each stage gets what the one before kept and decides by ``doc_id``; rows without one can't be told
+apart and are left in. All stages but the last return the columns of the input.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from incidentlens.llm.near_duplicates import near_duplicates
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    gone = rejected.select(F.col("doc_id").alias("gone_id"))
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,13 +27,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep the document with the smallest id of each group of equal texts, and one row for each id."""
+    kept = _without(docs, written(exact_duplicates(docs).where("not kept").select("doc_id"), "copies"))
+    # Only the rows of repeated ids, rather than all texts, are shuffled to find one of each.
+    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    rows = kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_semi")
+    return _without(kept, repeated).union(rows.dropDuplicates(["doc_id"]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar texts."""
-    return _without(docs, near_duplicates(spark, docs).where("not kept"))
+    return _without(docs, near_duplicates(docs).where("not kept"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +46,14 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of the training mix, with the number of copies that it has of each."""
-    mix = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(mix, "doc_id").select(*docs.columns, "copies")
+    """The documents of the training mix, with the number of copies that it has of each.
+
+    Rows with the same id, or without one, get the same number. A column ``copies`` of the input
+    gives way to the new one.
+    """
+    mix = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rest = docs.drop("copies")
+    return rest.join(mix, rest["doc_id"].eqNullSafe(mix["doc_id"])).select(rest["*"], mix["copies"])
 
 
 STAGES = [
