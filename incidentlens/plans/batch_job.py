@@ -87,13 +87,20 @@ def build_reports(
     }
 
 
+def refuse_existing_reports(spark: SparkSession, output_dir: str) -> None:
+    """Raise if one of the report folders exists, so that a job can stop before it writes anything."""
+    out = output_dir.rstrip("/")
+    taken = [name for name in REPORT_NAMES if path_exists(spark, f"{out}/{name}")]
+    if taken:
+        raise FileExistsError(f"nothing was written, as {out} already has {', '.join(taken)}")
+
+
 def write_reports(built: dict[str, DataFrame], output_dir: str, overwrite: bool = False) -> DataFrame:
     """Write every report under ``output_dir``; return (report, rows) read back from the files."""
     spark = next(iter(built.values())).sparkSession
     out = output_dir.rstrip("/")
-    taken = [] if overwrite else [name for name in REPORT_NAMES if path_exists(spark, f"{out}/{name}")]
-    if taken:
-        raise FileExistsError(f"nothing was written, as {out} already has {', '.join(taken)}")
+    if not overwrite:
+        refuse_existing_reports(spark, out)
     # The reports are independent small jobs; submitting them together lets the scheduler run
     # their tasks side by side instead of paying each job's latency in turn.
     with ThreadPoolExecutor(max_workers=len(REPORT_NAMES)) as pool:

@@ -50,8 +50,7 @@ def run_job(spark: SparkSession, opts: argparse.Namespace) -> DataFrame:
         job = StreamingBoroughRate(spark, opts.state)
         job.run(count_stream(spark, opts.input, per_trigger))
         if opts.compact:
-            job.means.changelog.compact([YEARLY_SUM])
-            job.areas.compact(["rows"])
+            job.changelog.compact(["value"])
         return job.current(read_census(spark, opts.census))
     if opts.job == "upload-ingest":
         job = StreamingUploadTable(spark, opts.state)

@@ -2,8 +2,8 @@
 district rate. Count rows arrive in any batch sizes; no watermark is set, so a row is never
 dropped for being late, however late: it updates the total of its own month or year.
 
-State is bounded by the calendar and the labels (months, district x group x year), plus one
-entry per (area, district) pair for the rate. After the stream has consumed the whole table,
+State is bounded by the calendar and the labels (months, district x group x year); the rate also
+keeps them apart by area. After the stream has consumed the whole table,
 each result equals its batch report.
 """
 
@@ -14,15 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlens.operators.aggregates import YEARLY_SUM, mean_of_yearly_sums, rollup_sum
-from incidentlens.plans.reports import DEFAULT_CENSUS_COLUMN, rate_per_hundred
+from incidentlens.operators.aggregates import YEARLY_SUM, mean_of_yearly_sums
+from incidentlens.plans.reports import DEFAULT_CENSUS_COLUMN, borough_rate
 from incidentlens.session import new_scratch_path
 from incidentlens.sources.tables import COUNT_COLUMNS, Tables, conform, read_parquet_table
 from incidentlens.streaming.common import ChangelogTable, read_parquet_stream, run_until_caught_up
 
 COUNT_SCHEMA = ", ".join(f"{n} {t}" for n, t in COUNT_COLUMNS)
 CATEGORY_YEAR = ["borough", "major_category", "year"]
-AREA = ["lsoa_code", "borough"]
 
 
 def count_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,31 +74,21 @@ class StreamingBoroughCategoryAvg:
 
 @dataclass
 class StreamingBoroughRate:
-    """District rates; state is the yearly sums above plus the (area, district) pairs seen so far."""
+    """District rates; one state of yearly sums per area gives both the incidents and the areas seen."""
 
     spark: SparkSession
     root: str
 
     @property
-    def means(self) -> StreamingBoroughCategoryAvg:
-        return StreamingBoroughCategoryAvg(self.spark, f"{self.root}/means")
-
-    @property
-    def areas(self) -> ChangelogTable:
-        return ChangelogTable(self.spark, f"{self.root}/areas/log", AREA)
+    def changelog(self) -> ChangelogTable:
+        return ChangelogTable(self.spark, f"{self.root}/yearly_sums", ["lsoa_code", *CATEGORY_YEAR])
 
     def run(self, counts_stream: DataFrame) -> None:
-        self.means.run(counts_stream)
-        seen = counts_stream.groupBy(*AREA).agg(F.count(F.lit(1)).alias("rows"))
-        run_until_caught_up(seen, f"{self.root}/areas/checkpoint", self.areas.write_batch)
+        sums = counts_stream.groupBy("lsoa_code", *CATEGORY_YEAR).agg(F.sum("value").alias("value"))
+        run_until_caught_up(sums, f"{self.root}/checkpoint", self.changelog.write_batch)
 
     def current(self, census: DataFrame, census_column: str = DEFAULT_CENSUS_COLUMN) -> DataFrame:
-        incidents = rollup_sum(self.means.current(), "borough", "avgCrimesPerYear", "avgCrimesPerYear")
-        areas = self.areas.current(["rows"]).select(*AREA)
-        residents = census.groupBy("area_code").agg(F.sum(census_column).alias("_residents"))
-        matched = areas.join(residents, areas["lsoa_code"] == residents["area_code"], "inner")
-        population = matched.groupBy("borough").agg(F.sum("_residents").alias("population"))
-        return rate_per_hundred(incidents, population)
+        return borough_rate(self.changelog.current(["value"]), census, census_column)
 
 
 def _counts_path(tables_dir: str) -> str:

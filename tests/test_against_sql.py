@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_matches_sql
 
-from incidentlens.plans import areas, audits, batch_job, breakdowns, cleaning, job_steps, rankings, reconciliation, reports, revisions, trends, uploads
+from incidentlens.plans import areas, audits, batch_job, breakdowns, cleaning, job_steps, rankings, reconciliation, reports, republishing, revisions, trends, uploads
 
 CASES = [
     (reports.borough_category_avg_from_dir, reports.BOROUGH_CATEGORY_AVG_SQL),
@@ -101,6 +101,7 @@ CASES = [
     (reports.census_rate_change_from_dir, reports.CENSUS_RATE_CHANGE_SQL),
     (revisions.revised_borough_rate_from_dir, revisions.REVISED_BOROUGH_RATE_SQL),
     (reconciliation.upload_count_reconciliation_from_dir, reconciliation.UPLOAD_COUNT_RECONCILIATION_SQL),
+    (republishing.republish_revised_reports_from_dir, republishing.REPUBLISH_REVISED_REPORTS_SQL),
     (cleaning.canonical_borough_category_avg_from_dir, cleaning.CANONICAL_BOROUGH_CATEGORY_AVG_SQL),
 ]
 
