@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from incidentlens.session import new_scratch_path
 
+#: Items besides the smallest one up to which all pairs of a bucket are compared directly.
+SMALL_BUCKET = 8
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, read back from a table in the shared scratch folder."""
@@ -48,33 +51,70 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def link_by_stars(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _pairs_in_small_buckets(rows: DataFrame) -> DataFrame:
+    """All pairs (a, b) of (key, item, component) rows with the same key and different components."""
+    held = rows.groupBy("key").agg(F.collect_list(F.struct("item", "component")).alias("held")).select("held", F.explode("held").alias("x"))
+    others = F.filter("held", lambda y: (y["item"] < F.col("x.item")) & (y["component"] != F.col("x.component")))
+    return held.select(F.col("x.item").alias("a"), F.explode(others).alias("y")).select("a", F.col("y.item").alias("b"))
+
+
+def _pairs_by_rare_shingles(rows: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
+    """Those pairs (a, b) of one bucket and different components that can be similar at all.
+
+    Two sets with a similarity of t share an element among the first of each, in any order common to
+    all sets: among the first (1 - t) of the larger and (1 - t) / (1 + t) of the smaller one. With
+    the rarest first, unrelated items seldom meet, however much text they have in common.
+    """
+    shingles = sets.select("item", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
+    ranked = shingles.join(shared, "shingle").groupBy("item", "n").agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("ranked"))
+    # Shingles that no other item has come first and need no row.
+    t = min_similarity
+    of_larger = F.expr(f"n - (n * {t} + 99) div 100 + 1 - (n - size(ranked))")
+    of_smaller = F.expr(f"n - (n * {2 * t} + {99 + t}) div {100 + t} + 1 - (n - size(ranked))")
+    rare = ranked.select("item", "n", "ranked", of_smaller.alias("few"), F.posexplode(F.slice("ranked", 1, F.greatest(F.lit(0), of_larger).cast("int"))).alias("place", "s"))
+    rare = rare.select("item", F.struct("n", "item", (F.col("n") - F.size("ranked") + F.col("place")).alias("place")).alias("x"), (F.col("place") < F.col("few")).alias("early"), F.col("s.shingle").alias("shingle"))
+    # One row for each component: members of a large one are never paired with each other.
+    groups = rows.join(rare, "item").groupBy("key", "shingle", "component").agg(F.collect_list("x").alias("all"), F.collect_list(F.when(F.col("early"), F.col("x"))).alias("smaller"))
+    groups = written(groups, "rare-shingles")
+    left = groups.where(F.size("smaller") > 0).select("key", "shingle", F.col("component").alias("other"), F.explode("smaller").alias("x"))
+    met = left.join(groups.select("key", "shingle", "component", "all"), ["key", "shingle"]).where("component != other")
+    x = F.col("x")
+
+    def possible(y: Column) -> Column:
+        left_over = F.least(x["n"] - x["place"], y["n"] - y["place"])
+        return (y > x) & (100 * x["n"] >= t * y["n"]) & ((100 + t) * left_over >= t * (x["n"] + y["n"]))
+
+    pairs = met.select("x", F.explode(F.filter("all", possible)).alias("y"))
+    return pairs.select(F.greatest("x.item", "y.item").alias("a"), F.least("x.item", "y.item").alias("b"))
+
+
+def link_by_stars(
+    members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], sets_of: Callable[[DataFrame], DataFrame], min_similarity: int, telling: bool
+) -> DataFrame:
     """(item, component) for the items that share buckets and are confirmed to be similar.
 
-    ``members`` comes from :func:`shared_buckets`. In each bucket only one item, the hub, is
-    compared with the others, so candidates grow with the rows and not with their square. The
-    first hub is the smallest item. While buckets hold items of several components, another hub,
-    chosen by a new random order, is compared with the items outside its component; this ends
-    when a round finds no further link. ``confirmed`` gets pairs (a, b) and returns those that
-    are truly similar.
+    ``members`` comes from :func:`shared_buckets`. First the smallest item of each bucket is compared
+    with the others, which links most groups with few candidates. Where the others still belong
+    to several components, all their pairs across components are compared, in large buckets
+    without those that their rarest shingles rule out. So no similar pair that shares a bucket is
+    left apart. ``confirmed`` gets pairs (a, b) and returns those that are truly similar, by at least
+    ``min_similarity`` percent of their shingles; ``sets_of`` gets items and returns (item, shingles).
+    ``telling`` says that unrelated items seldom share a shingle by chance; a pair is then looked for
+    once, and not in each bucket that it shares.
     """
-    links = written(confirmed(members.where("item != low").select(F.col("item").alias("a"), F.col("low").alias("b")).distinct()), "links")
-    turn = 0
-    while True:
-        components = connected_components(links)
-        turn += 1
-        labelled = members.join(components, "item", "left").select("key", "item", F.coalesce("component", "item").alias("component"))
-        order = F.xxhash64("key", F.lit(turn))
-        hubs = (
-            labelled.groupBy("key")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.col("item").bitwiseXOR(order)).alias("hub"))
-            .where("low < high")
-            .select("key", F.col("hub").bitwiseXOR(order).alias("hub"))
-        )
-        of_hub = components.select(F.col("item").alias("hub"), F.col("component").alias("hub_component"))
-        placed = hubs.join(of_hub, "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub"))
-        apart = labelled.join(placed, "key").where("component != hub_component")
-        found = written(confirmed(apart.select(F.greatest("item", "hub").alias("a"), F.least("item", "hub").alias("b")).distinct()), "links")
-        if found.isEmpty():
-            return components
-        links = components.select(F.col("item").alias("a"), F.col("component").alias("b")).union(found)
+    others = members.where("item != low")
+    links = written(confirmed(others.select(F.col("item").alias("a"), F.col("low").alias("b")).distinct()), "links")
+    components = connected_components(links)
+    labelled = others.join(components, "item", "left").select("key", "item", F.coalesce("component", "item").alias("component"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
+    unsettled = written(labelled.join(mixed.select("key", "n"), "key"), "unsettled")
+    pairs = _pairs_in_small_buckets(unsettled.where(F.col("n") <= SMALL_BUCKET))
+    large = unsettled.where(F.col("n") > SMALL_BUCKET).drop("n")
+    if not large.isEmpty():
+        rows = large.select(F.lit(0).alias("key"), "item", "component").distinct() if telling else large
+        pairs = pairs.union(_pairs_by_rare_shingles(rows, sets_of(large.select("item").distinct()), min_similarity))
+    found = written(confirmed(pairs.distinct()), "links")
+    if found.isEmpty():
+        return components
+    return connected_components(components.select(F.col("item").alias("a"), F.col("component").alias("b")).union(found))

@@ -62,6 +62,19 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert found == brute_force(texts)
 
 
+def test_near_duplicates_among_documents_of_one_template(docs):
+    # Made-up texts: unrelated ones have a similarity of 0.74, the two of a pair 0.79.
+    pick = random.Random(3)
+    template = made_up_words(pick, 204)
+    texts = {}
+    for pair in range(150):
+        own = made_up_words(pick, 8)
+        for k in (2 * pair, 2 * pair + 1):
+            texts[k] = " ".join([*template, *own, *made_up_words(pick, 28)])
+    expected = {k: k - k % 2 for k in texts}
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs(*texts.items())).collect()} == expected
+
+
 def test_near_duplicates_of_an_empty_table(spark, docs):
     assert near_duplicates(docs((1, "x")).where("false")).count() == 0
 
