@@ -22,8 +22,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
-    return _without(docs, predict_languages(docs, fit_languages(docs)).where(F.col("lang_pred") == UNDETERMINED))
+    """Drop documents whose language can't be told: null texts and texts without a letter.
+
+    Without any labelled text no language is learned, and the same documents are dropped.
+    """
+    filters = fit_languages(docs)
+    if not filters.languages:
+        return _without(docs, docs.where(~F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))))
+    return _without(docs, predict_languages(docs, filters).where(F.col("lang_pred") == UNDETERMINED))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from incidentlens.llm.benchmark_overlap import benchmark_overlap
@@ -84,6 +85,12 @@ def test_stages_of_the_pipeline(spark, odd, tables_dir):
     }
 
 
+def test_documents_without_any_language_label_stay(spark, odd, tables_dir):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, tables_dir)
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 1, 2, 5, 6, 7]
+
+
 def test_the_whole_pipeline(spark, odd, tables_dir):
     mix = corpus_pipeline.run(spark, tables_dir)
     assert mix.columns == [*[c for c in odd.columns if c != "copies"], "copies"]
