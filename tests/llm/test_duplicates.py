@@ -86,3 +86,16 @@ def test_lines_repeated_exactly_and_nearly(docs):
     assert found == {1: (4, [3]), 2: (1, [0]), 3: (3, []), 4: (0, [])}
     cleaned = {r.doc_id: r.text for r in without_repeated_lines(table).collect()}
     assert cleaned == {1: f"first\n{line}\n", 2: "", 3: "another text\n \n ", 4: None}
+
+
+def test_similar_lines_of_one_template(docs):
+    # Made-up lines: unrelated ones differ in 24 letters at the end, the two of a pair in 6.
+    pick = random.Random(4)
+    template = " ".join(made_up_words(pick, 10))
+    texts = {}
+    for pair in range(400):
+        own = "".join(made_up_words(pick, 3))
+        for k in (2 * pair, 2 * pair + 1):
+            texts[k] = f"{template} {own}{made_up_words(pick, 1)[0]}"
+    found = {r.doc_id: r.repeated for r in repeated_lines(docs(*texts.items())).collect()}
+    assert found == {k: [0] if k % 2 else [] for k in texts}
