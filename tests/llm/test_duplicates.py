@@ -88,6 +88,17 @@ def test_lines_repeated_exactly_and_nearly(docs):
     assert cleaned == {1: f"first\n{line}\n", 2: "", 3: "another text\n \n ", 4: None}
 
 
+def test_lines_with_one_changed_character_in_the_middle(docs):
+    lines = [
+        "Copyright 2023 Example Media Ltd. All rights reserved.",
+        "Sign up for our weekly letters",
+        "the quick brown fox jumps over the lazy dog near the old stone bridge by a river",
+    ]
+    changed = [lines[0].replace("2023", "2024"), lines[1].replace("our", "out"), lines[2].replace("lazy", "hazy")]
+    found = {r.doc_id: r.repeated for r in repeated_lines(docs((1, "\n".join(lines)), (2, "\n".join(changed)))).collect()}
+    assert found == {1: [], 2: [0, 1, 2]}
+
+
 def test_similar_lines_of_one_template(docs):
     # Made-up lines: unrelated ones differ in 24 letters at the end, the two of a pair in 6.
     pick = random.Random(4)
