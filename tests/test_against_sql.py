@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql
+from comparison import assert_matches_sql
 
 from incidentlens.plans import areas, audits, batch_job, breakdowns, cleaning, job_steps, rankings, reconciliation, reports, republishing, revisions, trends, uploads
 

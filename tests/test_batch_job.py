@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from incidentlens.plans import batch_job, reports
 from incidentlens.sinks.csv_report import read_report_csv, write_report_csv

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from incidentlens.functions.labels import normalize_label_text
 from incidentlens.plans.audits import label_variants

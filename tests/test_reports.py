@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from incidentlens.plans import reports as r
 from incidentlens.sources.tables import COUNT_COLUMNS, Tables

@@ -9,7 +9,7 @@ from datetime import datetime
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from incidentlens.operators.aggregates import YEARLY_SUM
 from incidentlens.plans import reports, revisions, uploads
