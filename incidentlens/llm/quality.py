@@ -32,6 +32,16 @@ class QualityModel(NamedTuple):
     bias: float
 
 
+def _within_texts(features: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Only those features of ``size`` consecutive parts that lie in one text, with each text's first one."""
+    whole = np.ones(len(features), bool)
+    for k in range(1, size):
+        across = firsts[1:] - k
+        whole[across[(across >= 0) & (across < len(whole))]] = False
+    before = np.concatenate(([0], np.cumsum(whole)))
+    return features[whole], before[np.minimum(firsts, len(whole))]
+
+
 def _features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Feature numbers by kind, each with every text's first one (one more entry at the end).
 
@@ -46,7 +56,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, n
     for k in range(GRAM_BYTES):
         grams += EXACT_CASE[data[k : k + n]] * ORDER[k]
     pairs = mix((words[1:] ^ words[:-1]) + ORDER[9])
-    return [(slot(words), firsts), (slot(pairs), np.minimum(firsts, len(pairs))), (slot(mix(grams)), np.minimum(offsets, n))]
+    return [(slot(words), firsts), _within_texts(slot(pairs), firsts, 2), _within_texts(slot(mix(grams)), offsets, GRAM_BYTES)]
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

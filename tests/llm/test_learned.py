@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from incidentlens.llm.language_id import fit_languages, predict_languages
 from incidentlens.llm.main_text import fit, marginals, page_texts, parse, plant
 from incidentlens.llm.page_layouts import labelled_pages
-from incidentlens.llm.quality import fit_quality, score_quality
+from incidentlens.llm.quality import TABLE_BITS, QualityModel, fit_quality, score_quality
 
 SYLLABLES = {"x": ["ka", "to", "mi", "ren", "shi"], "y": ["ård", "løs", "gen", "fjel", "sk"]}
 
@@ -38,6 +40,16 @@ def test_quality_of_unseen_texts(spark, docs):
     assert all((found[k] >= 0.3) == bool(k % 2) for k in range(20)) and 0 <= found[20] <= 1
 
 
+def test_quality_does_not_depend_on_neighbouring_rows(docs):
+    pick = random.Random(8)
+    model = QualityModel(np.random.Generator(np.random.PCG64(1)).normal(0, 5, 1 << TABLE_BITS), 0.0)
+    texts = [(k, made_up_text(pick, "xy"[k % 2])[: pick.choice([0, 1, 2, 5, 90])]) for k in range(60)]
+    scores = lambda rows: {r.doc_id: round(r.score, 9) for r in score_quality(docs(*rows).coalesce(1), model).collect()}
+    alone = {k: v for row in texts[:8] for k, v in scores([row]).items()}
+    assert scores(texts) == scores(texts[::-1])
+    assert {k: scores(texts)[k] for k in alone} == alone
+
+
 def test_main_text_of_unseen_pages():
     model = fit(labelled_pages())
     trees = [parse(page) for page in labelled_pages(100, seed=9)]
