@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from incidentlens.session import new_scratch_path
 
-#: Items besides the smallest one up to which all pairs of a bucket are compared directly.
+#: Items up to which all pairs of a bucket are compared directly.
 SMALL_BUCKET = 8
 
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, read back from a table in the shared scratch folder."""
     path = new_scratch_path(df.sparkSession, name)
@@ -51,6 +50,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(key, item, component, n) for the buckets, of n rows each, of (key, item) that hold several components."""
+    labelled = members.join(components, "item", "left").select("key", "item", F.coalesce("component", "item").alias("component"))
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high").select("key", "n")
+    return written(labelled.join(mixed, "key"), "unsettled")
+
+
 def _pairs_in_small_buckets(rows: DataFrame) -> DataFrame:
     """All pairs (a, b) of (key, item, component) rows with the same key and different components."""
     held = rows.groupBy("key").agg(F.collect_list(F.struct("item", "component")).alias("held")).select("held", F.explode("held").alias("x"))
@@ -58,63 +64,78 @@ def _pairs_in_small_buckets(rows: DataFrame) -> DataFrame:
     return held.select(F.col("x.item").alias("a"), F.explode(others).alias("y")).select("a", F.col("y.item").alias("b"))
 
 
-def _pairs_by_rare_shingles(rows: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
-    """Those pairs (a, b) of one bucket and different components that can be similar at all.
+def _pairs_by_rare_shingles(items: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
+    """Those pairs (a, b) of (item, component) rows in different components that can be similar at all.
 
     Two sets with a similarity of t share an element among the first of each, in any order common to
-    all sets: among the first (1 - t) of the larger and (1 - t) / (1 + t) of the smaller one. With
-    the rarest first, unrelated items seldom meet, however much text they have in common.
+    all sets. How many of them count depends on both sizes, so the larger set looks for smaller ones
+    by classes of size. With the rarest first, unrelated items seldom meet, however much text they
+    have in common. Members of one component are never paired: of each shingle, those of its largest
+    component only meet the others.
     """
+    t = min_similarity
+    sizes = items.groupBy("component").agg(F.count("*").alias("members"))
     shingles = sets.select("item", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
     ranked = shingles.join(shared, "shingle").groupBy("item", "n").agg(F.sort_array(F.collect_list(F.struct("owners", "shingle"))).alias("ranked"))
     # Shingles that no other item has come first and need no row.
-    t = min_similarity
-    of_larger = F.expr(f"n - (n * {t} + 99) div 100 + 1 - (n - size(ranked))")
-    of_smaller = F.expr(f"n - (n * {2 * t} + {99 + t}) div {100 + t} + 1 - (n - size(ranked))")
-    rare = ranked.select("item", "n", "ranked", of_smaller.alias("few"), F.posexplode(F.slice("ranked", 1, F.greatest(F.lit(0), of_larger).cast("int"))).alias("place", "s"))
-    rare = rare.select("item", F.struct("n", "item", (F.col("n") - F.size("ranked") + F.col("place")).alias("place")).alias("x"), (F.col("place") < F.col("few")).alias("early"), F.col("s.shingle").alias("shingle"))
-    # One row for each component: members of a large one are never paired with each other.
-    groups = rows.join(rare, "item").groupBy("key", "shingle", "component").agg(F.collect_list("x").alias("all"), F.collect_list(F.when(F.col("early"), F.col("x"))).alias("smaller"))
-    groups = written(groups, "rare-shingles")
-    left = groups.where(F.size("smaller") > 0).select("key", "shingle", F.col("component").alias("other"), F.explode("smaller").alias("x"))
-    met = left.join(groups.select("key", "shingle", "component", "all"), ["key", "shingle"]).where("component != other")
-    x = F.col("x")
-
-    def possible(y: Column) -> Column:
-        left_over = F.least(x["n"] - x["place"], y["n"] - y["place"])
-        return (y > x) & (100 * x["n"] >= t * y["n"]) & ((100 + t) * left_over >= t * (x["n"] + y["n"]))
-
-    pairs = met.select("x", F.explode(F.filter("all", possible)).alias("y"))
-    return pairs.select(F.greatest("x.item", "y.item").alias("a"), F.least("x.item", "y.item").alias("b"))
-
-
-def link_by_stars(
-    members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], sets_of: Callable[[DataFrame], DataFrame], min_similarity: int, telling: bool
-) -> DataFrame:
+    first = F.expr("n - size(ranked)")
+    most = F.greatest(F.lit(0), F.expr(f"n - (n * {t} + 99) div 100 + 1") - first).cast("int")
+    rare = ranked.select("item", "n", first.alias("first"), F.posexplode(F.slice("ranked", 1, most)).alias("at", "s")).select("item", "n", (F.col("first") + F.col("at")).alias("place"), "s.shingle")
+    rare = rare.join(items.join(sizes, "component"), "item")
+    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(1.05))).cast("int")
+    possible = lambda place, n, other: (100 + t) * (n - place) >= t * (n + other)
+    as_smaller = rare.where(possible(F.col("place"), F.col("n"), F.col("n"))).select("*", size_class(F.col("n")).alias("class"), F.lit(True).alias("smaller"))
+    classes = F.sequence(size_class(F.ceil(F.col("n") * t / 100)), size_class(F.col("n")))
+    least = F.greatest(F.ceil(F.col("n") * t / 100), F.floor(F.pow(F.lit(1.05), F.col("class"))) - 1)
+    as_larger = rare.select("*", F.explode(classes).alias("class")).where(possible(F.col("place"), F.col("n"), least)).withColumn("smaller", F.lit(False))
+    rows = as_smaller.union(as_larger)
+    main = F.max(F.struct("members", "component")).alias("main")
+    keys = rows.groupBy("shingle", "class").agg(F.min("component").alias("low"), F.max("component").alias("high"), main).where("low < high")
+    rows = written(rows.join(keys.select("shingle", "class", F.col("main.component").alias("main")), ["shingle", "class"]), "rare-shingles")
+    x, y = rows.where("smaller").alias("x"), rows.where("not smaller").alias("y")
+
+    def met(x: DataFrame, y: DataFrame) -> DataFrame:
+        same = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") == F.col("y.class")) & (F.col("x.component") != F.col("y.component"))
+        in_order = F.struct("x.n", "x.item") < F.struct("y.n", "y.item")
+        left_over = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))
+        enough = (100 * F.col("x.n") >= t * F.col("y.n")) & ((100 + t) * left_over >= t * F.expr("x.n + y.n"))
+        return x.join(y, same & in_order & enough).select(F.greatest("x.item", "y.item").alias("a"), F.least("x.item", "y.item").alias("b"))
+
+    return met(x.where("x.component != x.main"), y).union(met(x.where("x.component = x.main"), y.where("y.component != y.main")))
+
+
+def link_by_stars(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], sets_of: Callable[[DataFrame], DataFrame], min_similarity: int) -> DataFrame:
     """(item, component) for the items that share buckets and are confirmed to be similar.
 
     ``members`` comes from :func:`shared_buckets`. First the smallest item of each bucket is compared
-    with the others, which links most groups with few candidates. Where the others still belong
-    to several components, all their pairs across components are compared, in large buckets
-    without those that their rarest shingles rule out. So no similar pair that shares a bucket is
-    left apart. ``confirmed`` gets pairs (a, b) and returns those that are truly similar, by at least
+    with the others, which links most groups with few candidates. Buckets whose other items still
+    belong to several components get their next item as the new centre, for as long as that links
+    more than one in a hundred candidates. What is left apart then is seldom similar. All pairs of
+    small buckets are compared, and a join on rare shingles finds the similar ones of large buckets. So no similar pair that shares a bucket is missed.
+
+    ``confirmed`` gets pairs (a, b) and returns those that are truly similar, by at least
     ``min_similarity`` percent of their shingles; ``sets_of`` gets items and returns (item, shingles).
-    ``telling`` says that unrelated items seldom share a shingle by chance; a pair is then looked for
-    once, and not in each bucket that it shares.
     """
-    others = members.where("item != low")
-    links = written(confirmed(others.select(F.col("item").alias("a"), F.col("low").alias("b")).distinct()), "links")
+    members = members.where("item != low")
+    links = written(confirmed(members.select(F.col("item").alias("a"), F.col("low").alias("b")).distinct()), "links")
     components = connected_components(links)
-    labelled = others.join(components, "item", "left").select("key", "item", F.coalesce("component", "item").alias("component"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
-    unsettled = written(labelled.join(mixed.select("key", "n"), "key"), "unsettled")
+    unsettled = _unsettled(members.select("key", "item"), components)
+    more = lambda found: connected_components(components.select(F.col("item").alias("a"), F.col("component").alias("b")).union(found))
+    while not unsettled.isEmpty():
+        centres = unsettled.groupBy("key").agg(F.min(F.struct("item", "component")).alias("centre"))
+        rows = written(unsettled.join(centres, "key").where("item != centre.item"), "stars")
+        pairs = written(rows.where("component != centre.component").select(F.col("item").alias("a"), F.col("centre.item").alias("b")).distinct(), "candidates")
+        found = written(confirmed(pairs), "links")
+        linked = found.count()
+        if linked:
+            components = more(found)
+        unsettled = _unsettled(rows.select("key", "item"), components)
+        if 100 * linked <= pairs.count():
+            break
     pairs = _pairs_in_small_buckets(unsettled.where(F.col("n") <= SMALL_BUCKET))
-    large = unsettled.where(F.col("n") > SMALL_BUCKET).drop("n")
+    large = unsettled.where(F.col("n") > SMALL_BUCKET).select("item", "component").distinct()
     if not large.isEmpty():
-        rows = large.select(F.lit(0).alias("key"), "item", "component").distinct() if telling else large
-        pairs = pairs.union(_pairs_by_rare_shingles(rows, sets_of(large.select("item").distinct()), min_similarity))
+        pairs = pairs.union(_pairs_by_rare_shingles(large, sets_of(large.select("item")), min_similarity))
     found = written(confirmed(pairs.distinct()), "links")
-    if found.isEmpty():
-        return components
-    return connected_components(components.select(F.col("item").alias("a"), F.col("component").alias("b")).union(found))
+    return components if found.isEmpty() else more(found)

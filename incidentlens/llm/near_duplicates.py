@@ -83,7 +83,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("in_a", "in_b"))
         return both.where(100 * common >= MIN_SIMILARITY * (F.size("in_a") + F.size("in_b") - common)).select("a", "b")
 
-    components = link_by_stars(members, confirmed, lambda items: sets.join(items, "item", "left_semi"), MIN_SIMILARITY, telling=True)
+    components = link_by_stars(members, confirmed, lambda items: sets.join(items, "item", "left_semi"), MIN_SIMILARITY)
     labels = owners.join(components.withColumnRenamed("item", "owner"), "owner", "left").select("set_a", "set_b", F.coalesce("component", "owner").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(labels, ["set_a", "set_b"], "left").select(

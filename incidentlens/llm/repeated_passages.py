@@ -105,11 +105,12 @@ def _compared(rows: DataFrame, name: str) -> DataFrame:
     """
     place = F.xxhash64("row", "span")
     lowest, highest = F.min(place).alias("lowest"), F.max(place).alias("highest")
-    shared = rows.groupBy("core").agg(lowest, highest).where("lowest < highest").select("core")
+    # Written keys are joined by a shuffle of their own, in which Spark can split a frequent key.
+    shared = written(rows.groupBy("core").agg(lowest, highest).where("lowest < highest").select("core"), f"{name}-shared")
     met = written(rows.join(shared, "core", "left_semi"), f"{name}-met")
     texts = met.groupBy("core", "whole").agg(lowest, highest)
     judged = written(met.join(texts, ["core", "whole"]).select("row", "span", "core", (F.col("lowest") < F.col("highest")).alias("returns"), (place == F.col("lowest")).alias("stands")), f"{name}-judged")
-    disputed = judged.where("not returns").select("core", F.lit(True).alias("disputed")).distinct()
+    disputed = written(judged.where("not returns").select("core", F.lit(True).alias("disputed")).distinct(), f"{name}-disputed")
     wanted = ~F.col("returns") | (F.col("stands") & F.coalesce("disputed", F.lit(False)))
     return judged.join(disputed, "core", "left").select("row", "span", "core", "returns", wanted.alias("wanted"))
 
