@@ -15,6 +15,7 @@ from incidentlens.session import new_scratch_path
 #: Items up to which all pairs of a bucket are compared directly.
 SMALL_BUCKET = 8
 
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, read back from a table in the shared scratch folder."""
     path = new_scratch_path(df.sparkSession, name)
