@@ -13,37 +13,39 @@ from incidentlens.sources.tables import CENSUS_COLUMNS, COUNT_COLUMNS, MONTH_COL
 
 # Options that keep labels exactly as written: no trimming of leading or trailing spaces, and
 # quotes doubled inside quoted fields, as standard CSV has them, instead of Spark's backslashes.
+# A quoted field may hold line breaks, so a file is read by one task; for large files without any,
+# pass multiLine="false", which lets Spark split them.
 CSV_READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
+    "multiLine": "true",
     "escape": '"',
     "encoding": "UTF-8",
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read a headed CSV file and infer column types from the values (one extra pass)."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS | options).option("inferSchema", "true").csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read a headed CSV file with every column as text (no inference pass)."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS | options).csv(path)
 
 
-def read_any(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def read_any(spark: SparkSession, path: str, file_format: str | None = None, **csv_options: str) -> DataFrame:
     """Read Parquet or CSV; the format comes from ``file_format`` or the path's extension."""
     fmt = file_format or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return read_csv_text(spark, path)
+        return read_csv_text(spark, path, **csv_options)
     return spark.read.parquet(path)
 
 
-def read_counts(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def read_counts(spark: SparkSession, path: str, file_format: str | None = None, **csv_options: str) -> DataFrame:
     """Published counts from a file or folder, cast by name; ``loaded_at`` may be missing."""
-    return conform(read_any(spark, path, file_format), COUNT_COLUMNS, optional=("loaded_at",))
+    return conform(read_any(spark, path, file_format, **csv_options), COUNT_COLUMNS, optional=("loaded_at",))
 
 
 def read_census(

@@ -9,9 +9,10 @@ import time
 from pyspark.sql import functions as F
 
 from incidentlens.functions.csv_fields import is_int32_text, split_fields
+from incidentlens.plans.job_steps import export_counts_csv
 from incidentlens.session import new_scratch_path
 from incidentlens.sinks.csv_report import read_report_csv, write_report_csv
-from incidentlens.sources.csv_files import read_csv_text
+from incidentlens.sources.csv_files import read_counts, read_csv_inferred, read_csv_text
 
 LABELS = ['The "Old" Quay, East', "back\\slash", 'ends with "', " spaced ", "comma, only"]
 
@@ -29,6 +30,15 @@ def test_doubled_quotes_stay_in_their_column(spark, tmp_path):
     assert tuple(read_csv_text(spark, str(tmp_path / "x.csv")).first()) == ("1", LABELS[0], "3")
 
 
+def test_labels_with_line_breaks_stay_whole(spark):
+    rows = [("A1", "two\nlines", "Theft", 'a "quoted"\r\nbreak', 3, 2014, 12), ("A2", "North", "Theft", "Shop", 1, 2014, 12)]
+    path = new_scratch_path(spark, "breaks")
+    counts = spark.createDataFrame(rows, "lsoa_code string, borough string, major_category string, minor_category string, value int, year int, month int")
+    export_counts_csv(counts, path)
+    for found in (read_counts(spark, path, "csv"), read_csv_inferred(spark, path)):
+        assert sorted(map(tuple, found.select(*counts.columns).collect())) == rows
+
+
 def test_lines_split_like_standard_csv(spark):
     lines = {
         "a,b,": ["a", "b", ""],

@@ -13,7 +13,7 @@ from comparison import assert_same_rows
 
 from incidentlens.operators.aggregates import YEARLY_SUM
 from incidentlens.plans import reports, revisions, uploads
-from incidentlens.sources.tables import COUNT_COLUMNS, REVISION_COLUMNS, Tables
+from incidentlens.sources.tables import COUNT_COLUMNS, REVISION_COLUMNS, UPLOAD_COLUMNS, Tables
 from incidentlens.streaming.loads import (
     StreamingRevisions,
     StreamingUploadTable,
@@ -127,11 +127,43 @@ def test_a_revision_rewrites_only_its_month(spark):
     fields = ", ".join(f"{n} {t}" for n, t in REVISION_COLUMNS)
     withdrawn = [(1, "B", "North", "Theft", "Shop", 2015, 2, None, datetime(2016, 1, 1))]
     for _ in range(2):
-        table.merge(revisions.winning_revisions(spark.createDataFrame(withdrawn, fields)))
+        table.merge(revisions.winning_revisions(spark.createDataFrame(withdrawn, fields)), "first")
         assert [r.lsoa_code for r in table.current().collect()] == ["A"]
     assert files(1) == before[1] and files(2) != before[2]
 
 
+def test_a_merge_cut_off_loses_no_month(spark, monkeypatch):
+    row = lambda area, value: (area, "North", "Theft", "Shop", value, 2015, 1, datetime(2015, 6, 1))
+    table = revisions.RevisedCountTable(spark, tempfile.mkdtemp(prefix="revised-") + "/counts")
+    table.create(spark.createDataFrame([row("A", 5), row("B", 6)], ", ".join(f"{n} {t}" for n, t in COUNT_COLUMNS)))
+    fields = ", ".join(f"{n} {t}" for n, t in REVISION_COLUMNS)
+    winners = revisions.winning_revisions(spark.createDataFrame([(1, "B", "North", "Theft", "Shop", 2015, 1, 9, datetime(2016, 1, 1))], fields))
+
+    def stops_after_deleting(self, rows, mode):
+        os.rename(f"{self.path}/year=2015/month=1", tempfile.mkdtemp(prefix="gone-") + "/month")
+        raise RuntimeError("cut off")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(revisions.RevisedCountTable, "_write", stops_after_deleting)
+        table.merge(winners, "batch")
+    table.merge(winners, "batch")
+    assert sorted((r.lsoa_code, r.value) for r in table.current().collect()) == [("A", 5), ("B", 9)]
+
+
+def test_a_delivery_without_a_header_empties_its_file(spark):
+    header = "lsoa_code,borough,major_category,minor_category,value,year,month"
+    line = lambda k, day, no, text: (k, "counts.csv", datetime(2015, 1, day), no, text)
+    lines = [line(1, 1, 1, header), line(2, 1, 2, "A1,North,Theft,Shop,3,2014,12"), line(3, 9, 2, "A1,North,Theft,Shop,4,2014,12"), line(4, 9, 3, "")]
+    folder = tempfile.mkdtemp(prefix="headless-")
+    table = spark.createDataFrame(lines, ", ".join(f"{n} {t}" for n, t in UPLOAD_COLUMNS))
+    for part in (table.where("upload_id < 3"), table.where("upload_id >= 3")):
+        part.coalesce(1).write.mode("append").parquet(folder)
+    job = StreamingUploadTable(spark, tempfile.mkdtemp(prefix="sui-"))
+    job.run(upload_stream(spark, folder, max_files_per_trigger=1))
+    assert job.current().count() == uploads.latest_delivery_rows(uploads.parse_uploads(table), table.select(*uploads.DELIVERY)).count() == 0
+    assert_same_rows(job.quarantined(), [tuple(r) for r in uploads.quarantine_uploads(table).select(*job.quarantined().columns).collect()])
+
+
 def test_command_line_runs_catch_up(spark, sf001, capsys):
     from incidentlens.streaming import cli
 
