@@ -112,9 +112,10 @@ def owners(rows: Iterable[tuple[bytes, int | None, int, bytes]], limit: int = TR
             continue
         trie.insert(text[depth:], owner, copies, payload)
         if trie.held > limit and len(trie.root[1]) > 0:
-            sizes = {key: sum(len(x[0]) for x in trie.terminals(key)) for key in trie.root[1]}
-            key = max(sizes, key=sizes.get)
-            if sum(1 for _ in zip(range(2), trie.terminals(key))) == 2:
+            several = [key for key in trie.root[1] if sum(1 for _ in zip(range(2), trie.terminals(key))) == 2]
+            if several:
+                sizes = {key: sum(len(x[0]) for x in trie.terminals(key)) for key in several}
+                key = max(sizes, key=sizes.get)
                 spilled[key] = [tempfile.TemporaryFile(), None, 2**62]
                 for tail, *rest in trie.terminals(key):
                     put_away(key, (prefix + tail, *rest))

@@ -17,24 +17,28 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 class Notice(NamedTuple):
-    """A phrase in lower-case words, its license, and the inserted, lost or changed characters it may have."""
+    """A phrase in lower-case words, its license, and the inserted, lost or changed characters it may have.
+
+    ``intact`` is a word of the phrase that is too short to have any.
+    """
 
     phrase: str
     label: str
     errors: int
+    intact: str = ""
 
 
 #: Names of licenses. Their unchanged occurrences are what the report counts as places.
 NAMES = (
-    Notice("gnu general public license", "gpl", 3),
+    Notice("gnu general public license", "gpl", 3, "gnu"),
     Notice("apache license", "apache", 1),
     Notice("cc by", "cc-by", 0),
-    Notice("mit license", "mit", 1),
+    Notice("mit license", "mit", 1, "mit"),
 )
 #: Opening words of license texts and long names, which add labels.
 PASSAGES = (
-    Notice("gnu lesser general public license", "lgpl", 3),
-    Notice("gnu affero general public license", "agpl", 3),
+    Notice("gnu lesser general public license", "lgpl", 3, "gnu"),
+    Notice("gnu affero general public license", "agpl", 3, "gnu"),
     Notice("mozilla public license", "mpl", 2),
     Notice("creative commons attribution", "cc-by", 3),
     Notice("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
@@ -58,7 +62,9 @@ class _Search:
         self.notice, self.phrase = notice, f" {notice.phrase} ".encode()
         cuts = np.linspace(0, len(self.phrase), notice.errors + 2).astype(int).tolist()
         self.seeds = [(a, self.phrase[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(rb"(?b)(?:" + regex.escape(self.phrase, literal_spaces=True) + b"){e<=%d}" % notice.errors)
+        # Occurrences start and end with whole words.
+        self.pattern = regex.compile(rb"(?b) (?:" + regex.escape(self.phrase[1:-1], literal_spaces=True) + b"){e<=%d} " % notice.errors)
+        self.intact = notice.intact.encode()
 
     def spans(self, text: bytes) -> dict[int, tuple[int, int]]:
         """Start, end and errors of all occurrences in blank-separated words."""
@@ -71,7 +77,7 @@ class _Search:
                 if start not in seen:
                     seen.add(start)
                     match = self.pattern.search(text, max(0, start - slack), start + len(self.phrase) + slack)
-                    if match:
+                    if match and (not self.intact or self.intact in match[0].split()):
                         errors = sum(match.fuzzy_counts)
                         if errors <= found.get(match.start(), (0, errors))[1]:
                             found[match.start()] = (match.end(), errors)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from incidentlens.llm.page_layouts import labelled_pages
+from incidentlens.llm.page_layouts import OTHER_NAMES, labelled_pages
 
 FEATURE_BITS = 14
 #: Pages whose trees pass their messages together.
@@ -39,6 +39,9 @@ _RAW = frozenset("script style title textarea xmp iframe noembed noframes templa
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 #: Elements that keep what is inside them from ending what is outside.
 _SCOPES = frozenset("ul ol dl table article section main aside nav header footer form div body html blockquote figure".split())
+#: What says that an element is not main text: its tag, or a word in its class, id or role.
+_OTHER_FEATURES = frozenset(f"name={name}" for name in OTHER_NAMES) | {"hidden"}
+_TELLING = frozenset("nav header footer aside form noscript button label select option".split())
 
 
 class Tree(NamedTuple):
@@ -128,11 +131,16 @@ def parse(page: str) -> Tree:
             if name not in _VOID:
                 stack.append(len(names) - 1)
     end_run()
+    marked = [False] * len(names)
     for k, found in enumerate(features):
         size = sizes[k]
         found.append("size=" + ("0" if not size else "1" if size < 30 else "2" if size < 120 else "3"))
         if size:
             found.append("links=" + ("0" if links[k] < 0.2 * size else "1" if links[k] < 0.7 * size else "2"))
+        # Without a telling name on the element or around it, its text has to decide.
+        marked[k] = marked[max(parents[k], 0)] or names[k] in _TELLING or any(x in _OTHER_FEATURES for x in found)
+        if not marked[k]:
+            found.append(" ".join(("plain", *(x for x in found if not x.startswith("name=")))))
         features[k] = [_slot(x) for x in ["any", *found]]
     return Tree(parents, features, labels, blocks)
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 import random
 import re
 
-#: Where the article stands; {} is its content.
+#: Where the article stands; {} is its content and ~ an invented name. Without an element of its own,
+#: each of its parts is labelled.
 ARTICLES = (
     "<article data-main=1>{}</article>",
     "<main><article data-main=1>{}</article></main>",
@@ -20,6 +21,14 @@ ARTICLES = (
     '<section class="article" data-main=1>{}</section>',
     '<article class="post" data-main=1><header><h1>#2</h1></header><div class="entry-content body">{}</div></article>',
     "<div><div data-main=1>{}</div></div>",
+    "<div data-main=1>{}</div>",
+    "<div class='~' data-main=1>{}</div>",
+    "<div class='~'><section id='~' data-main=1>{}</section></div>",
+    "<table><tr><td data-main=0><ul><li><a href='/a'>#1</a><li><a href='/b'>#1</a><li><a href='/c'>#1</a></ul><td data-main=1>{}</table>",
+    "<table><tr><td data-main=0><a href='/a'>#1</a> <a href='/b'>#1</a><td data-main=1>{}<td data-main=0><a href='/c'>#1</a></table>",
+    "{}",
+    "{}",
+    "{}",
 )
 #: Parts of an article; # and a number stand for so many groups of words.
 PARTS = (
@@ -40,34 +49,43 @@ OTHERS = (
     "<div class='newsletter subscribe signup'><h3>#1</h3><p>#4</p></div>",
     "<section class='comments' id='comments'><h2>#1</h2><article class='comment'><p>#9</p></article><article class='comment'><p>#5</p></article></section>",
     "<div id='comments' class='comment-list replies'><div class='comment reply'><p>#12</p></div><div class='comment'><p>#6</p></div></div>", "<ol class='comments discussion'><li class='comment'><p>#7</p></li></ol>",
+    "<div class='~'><a href='/a'>#1</a> <a href='/b'>#1</a> <a href='/c'>#1</a></div>", "<ul><li><a href='/a'>#1</a></li><li><a href='/b'>#1</a></li><li><a href='/c'>#1</a></li></ul>",
     "<div class='related recommended share social'><h3>#1</h3><ul><li><a href='/a'>#2</a></li></ul></div>", "<div hidden><p>#6</p></div>", "<noscript><p>#4</p></noscript>",
 )
 HEADERS = ("<header><a href='/'>#1</a><p>#2</p></header>", "<div class='header masthead' id='header'><p>#2</p></div>", "<header class='site-header' role='banner'><h1>#1</h1><nav><a href='/'>#1</a></nav></header>", "")
 FOOTERS = ("<footer>&copy; #3</footer>", "<footer><p>#6</p><a href='/x'>#1</a></footer>", "<div class='footer copyright' id='footer' role='contentinfo'><p>#5</p></div>", "")
+#: Words in the class, id or role of what is not main text.
+OTHER_NAMES = frozenset(re.findall(r"[a-z]+", " ".join(re.findall(r"""(?:class|id|role)=["']?([^"'>]*)""", " ".join(OTHERS + HEADERS + FOOTERS)))))
 
 
-def labelled_pages(n: int = 400, seed: int = 1) -> list[str]:
+def labelled_pages(n: int = 600, seed: int = 1) -> list[str]:
     """``n`` pages, the same for the same seed."""
     pick = random.Random(seed)
 
+    invented = lambda: "".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9)))
+
     def filled(part: str) -> str:
+        part = re.sub("~", lambda _: invented(), part)
         before, *rest = part.split("#")
         for x in rest:
             digits = len(x) - len(x.lstrip("0123456789"))
-            words = ("".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 9))) for _ in range(int(x[:digits]) * pick.randint(1, 6)))
+            words = (invented() for _ in range(int(x[:digits]) * pick.randint(1, 6)))
             before += " ".join(words) + x[digits:]
         return before
 
-    def other() -> str:
-        name, rest = re.match(r"<(\w+)(.*)", pick.choice(OTHERS), re.S).groups()
-        return f"<{name} data-main=0{rest}"
+    def labelled(part: str, label: int) -> str:
+        name, rest = re.match(r"<(\w+)(.*)", part, re.S).groups()
+        return f"<{name} data-main={label}{rest}"
 
     pages = []
     for _ in range(n):
         parts = ["<h1>#2</h1>"] * pick.randint(0, 1) + pick.choices(PARTS, k=pick.choice((1, 1, 2, 3, 6, 12)))
         for _ in range(pick.choice((0, 0, 1, 2))):
-            parts.insert(pick.randint(0, len(parts)), other())
-        around = [other() for _ in range(pick.randint(0, 4))]
-        around.insert(pick.randint(0, len(around)), pick.choice(ARTICLES).format("".join(parts)))
+            parts.insert(pick.randint(0, len(parts)), labelled(pick.choice(OTHERS), 0))
+        around = [labelled(pick.choice(OTHERS), 0) for _ in range(pick.randint(0, 4))]
+        article = pick.choice(ARTICLES)
+        if article == "{}":
+            parts = [part if "data-main" in part else labelled(part, 1) for part in parts]
+        around.insert(pick.randint(0, len(around)), article.format("".join(parts)))
         pages.append(filled("<html><body>" + pick.choice(HEADERS) + "".join(around) + pick.choice(FOOTERS) + "</body></html>"))
     return pages

@@ -62,3 +62,11 @@ def test_main_text_of_unseen_pages():
         "<p>Second <a href=x>link</a> here.</p></article><div class=ad>Buy now</div><form><label>Mail</label></form><footer>&copy; us</footer>"
     )
     assert page_texts([page, ""], model) == ["A & B\nOne two <three> four\nSecond link here.", ""]
+
+
+def test_main_text_without_an_article_element():
+    story = "".join(f"<p>{'A long paragraph of a story, with a good many words in it. ' * 4}{k}</p>" for k in range(3))
+    menu = "<ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li><li><a href=/c>About us</a></li></ul>"
+    layouts = ["{}", "<div>{}</div>", "<main>{}</main>", "<div class='lede'>{}</div>", menu + "{}<footer>Us</footer>", f"<table><tr><td>{menu}</td><td>{{}}</td></tr></table>"]
+    for text in page_texts([f"<html><body>{x.format(story)}</body></html>" for x in layouts], fit(labelled_pages())):
+        assert [line[-1] for line in text.split("\n")] == ["0", "1", "2"]

@@ -46,6 +46,12 @@ def test_license_names_with_and_without_errors(docs):
     assert found[3] == found[4] == []
 
 
+def test_licenses_that_are_none(docs):
+    texts = ["submit license applications", "permit license fee", "a kit license", "an it license", "the new general public license", "apache licenses"]
+    rows = license_notices(docs(*enumerate(texts))).collect()
+    assert {r.doc_id: [s.label for s in r.spans] for r in rows} == {0: [], 1: [], 2: [], 3: [], 4: [], 5: ["apache"]}
+
+
 def test_targets_are_shared_by_weight_up_to_twice_a_source(spark):
     sized = spark.createDataFrame([(1, "a", 10), (2, "b", 1000), (3, "c", 1000), (4, None, 0)], "doc_id long, source string, size long")
     found = {r.source: r.target for r in source_targets(sized).collect()}
