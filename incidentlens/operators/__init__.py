@@ -1 +1 @@
-"""Relational building blocks: yearly means, shares, top-k, calendar windows, checked joins."""
+"""Relational building blocks: yearly means, shares, top-k and calendar windows."""
