@@ -1,9 +1,10 @@
 """WARC archives with a two-level capture index.
 
 Pages are written in the order of their reversed-host URL keys. Each archive file has an index
-file beside it: lines of key and place, in compressed blocks of a bounded size. The directory, a
-table with one row for each block, is the sparse upper level. A lookup searches the directory by
-bisection, then the block, and reads just the bytes of the records it needs.
+file beside it: lines of key and place, in compressed blocks of a bounded size. The directory, with
+one row for each block, is the sparse upper level; each archive also has its part of it as a file.
+A lookup finds archive and blocks by bisecting the directory, then bisects each block, and reads
+just the bytes of the records it needs.
 """
 
 from __future__ import annotations
@@ -29,7 +30,11 @@ from incidentlens.session import new_scratch_path
 #: Captures, and bytes of compressed records, after which an index block ends.
 BLOCK_CAPTURES, BLOCK_BYTES = 1000, 4 << 20
 
-_DIRECTORY = "archive string, first_key string, last_key string, captures long, index_at long, index_bytes long"
+#: Bytes of compressed records that one task reads back, about.
+READ_BYTES = 16 << 20
+
+_DIRECTORY = "archive string, first_key string, last_key string, captures long, index_at long, index_bytes long, record_bytes long"
+_WANTED = "archive string, index_at long, index_bytes long, record_bytes long, keys array<string>"
 _CAPTURE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload string"
 
 
@@ -64,7 +69,15 @@ def _record(row: dict, date: str) -> bytes:
     return head.encode() + http + b"\r\n\r\n"
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
+def _packed(lines: list[tuple]) -> bytes:
+    return zlib.compress("\n".join(json.dumps(x, ensure_ascii=False) for x in lines).encode("utf-8", "surrogatepass"))
+
+
+def _unpacked(data: bytes) -> list[tuple]:
+    return [tuple(json.loads(x)) for x in zlib.decompress(data).decode("utf-8", "surrogatepass").split("\n")]
+
+
+def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, block_captures: int) -> Iterator[pa.RecordBatch]:
     """Write one archive and its index; the directory rows name files of finished tasks only."""
     store, path = _open(folder)
     name = f"pages-{uuid.uuid4().hex}"
@@ -73,9 +86,9 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterato
 
     def end_block() -> None:
         nonlocal lines, block_bytes, index_at
-        data = zlib.compress("\n".join(json.dumps(x, ensure_ascii=False) for x in lines).encode("utf-8", "surrogatepass"))
+        data = _packed(lines)
         index.write(data)
-        directory.append((name, lines[0][0], lines[-1][0], len(lines), index_at, len(data)))
+        directory.append((name, lines[0][0], lines[-1][0], len(lines), index_at, len(data), block_bytes))
         index_at += len(data)
         lines, block_bytes = [], 0
 
@@ -89,25 +102,28 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterato
             archive.write(record)
             lines.append((row["key"], at, len(record)))
             at, block_bytes = at + len(record), block_bytes + len(record)
-            if len(lines) == BLOCK_CAPTURES or block_bytes >= BLOCK_BYTES:
+            if len(lines) == block_captures or block_bytes >= BLOCK_BYTES:
                 end_block()
     if archive is not None:
         if lines:
             end_block()
         archive.close()
         index.close()
-    columns = list(zip(*directory)) or [()] * 6
-    kinds = [pa.string()] * 3 + [pa.int64()] * 3
+        with store.open_output_stream(f"{path}/{name}.dir.z", compression=None) as blocks:
+            blocks.write(_packed(directory))
+    columns = list(zip(*directory)) or [()] * 7
+    kinds = [pa.string()] * 3 + [pa.int64()] * 4
     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], [x.split()[0] for x in _DIRECTORY.split(", ")])
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None = None, least_revisit_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None = None, least_revisit_bytes: int = 0, block_captures: int = BLOCK_CAPTURES) -> DataFrame:
     """Write ``pages`` (page_id, url, html, ...) as WARC files to ``folder``; returns the index directory.
 
     ``folder`` must be on storage that all executors share. Of pages with equal payloads of at
     least ``least_revisit_bytes`` bytes, the one with the largest page_id is stored and the others
     refer to it; smaller payloads are always stored. A null html is an empty payload, a null url is
-    left out, and a page without a page_id is always stored and refers to nothing.
+    left out, and a page without a page_id is always stored and refers to nothing. An index block
+    ends after ``block_captures`` captures.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     keyed = pages.select(
@@ -128,7 +144,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime | None =
     lean = rows.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
     date = (captured_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     ordered = lean.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-    return written(ordered.mapInArrow(lambda batches: _write(batches, folder, date), _DIRECTORY), "capture-directory")
+    return written(ordered.mapInArrow(lambda batches: _write(batches, folder, date, block_captures), _DIRECTORY), "capture-directory")
 
 
 def _parse(record: bytes) -> tuple:
@@ -151,7 +167,7 @@ def _parse(record: bytes) -> tuple:
 def _index_lines(store: fs.FileSystem, path: str, block: dict) -> list[tuple[str, int, int]]:
     with store.open_input_file(f"{path}/{block['archive']}.cdx.z") as index:
         index.seek(block["index_at"])
-        return [tuple(json.loads(x)) for x in zlib.decompress(index.read(block["index_bytes"])).decode("utf-8", "surrogatepass").split("\n")]
+        return _unpacked(index.read(block["index_bytes"]))
 
 
 def _captures(rows: list[tuple]) -> pa.RecordBatch:
@@ -160,16 +176,60 @@ def _captures(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], [x.split()[0] for x in _CAPTURE.split(", ")])
 
 
-def _read_all(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """All captures of each index block; their records lie side by side, so one read gets them."""
+def _among(key: str, rows: list[tuple], first: int, last: int) -> list[tuple]:
+    """The rows, sorted by both their first and their last key, between which ``key`` lies."""
+    return rows[bisect_left(rows, key, key=lambda r: r[last]) : bisect_right(rows, key, key=lambda r: r[first])]
+
+
+def _locate(batches: Iterator[pa.RecordBatch], folder: str, archives: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """The index blocks that can hold the sorted wanted keys, each with those keys."""
+    store, path = _open(folder)
+    name, blocks, wanted = None, [], {}
+    for batch in batches:
+        for key in batch.column(0).to_pylist():
+            for archive, _, _ in _among(key, archives, 1, 2):
+                if archive != name:
+                    with store.open_input_file(f"{path}/{archive}.dir.z") as directory:
+                        name, blocks = archive, _unpacked(directory.read())
+                for block in _among(key, blocks, 1, 2):
+                    wanted.setdefault((archive, *block[4:7]), []).append(key)
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array([x[k] for x in wanted], t) for k, t in enumerate([pa.string()] + [pa.int64()] * 3)), pa.array(list(wanted.values()), pa.list_(pa.string()))],
+            [x.split()[0] for x in _WANTED.split(", ")],
+        )
+        wanted = {}
+
+
+def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The captures of the wanted keys of each index block, or all of them if its keys are null."""
     store, path = _open(folder)
     for batch in batches:
         for block in batch.to_pylist():
             lines = _index_lines(store, path, block)
+            if block["keys"] is not None:
+                lines = [x for key in block["keys"] for x in _among(key, lines, 0, 0)]
+            spans: list[list[int]] = []  # records that lie side by side are read at once
+            for _, at, size in lines:
+                if spans and spans[-1][1] == at:
+                    spans[-1][1] += size
+                else:
+                    spans.append([at, at + size])
+            found, sizes = [], iter(lines)
             with store.open_input_file(f"{path}/{block['archive']}.warc.gz") as archive:
-                archive.seek(lines[0][1])
-                data = archive.read(lines[-1][1] + lines[-1][2] - lines[0][1])
-            yield _captures([_parse(gzip.decompress(data[at - lines[0][1] : at - lines[0][1] + size])) for _, at, size in lines])
+                for start, end in spans:
+                    archive.seek(start)
+                    data, at = archive.read(end - start), 0
+                    while at < len(data):
+                        size = next(sizes)[2]
+                        found.append(_parse(gzip.decompress(data[at : at + size])))
+                        at += size
+            yield _captures(found)
+
+
+def _read_blocks(blocks: DataFrame, folder: str) -> DataFrame:
+    # A row stands for megabytes of records, so the number of tasks follows from those.
+    stored = blocks.agg(F.sum("record_bytes")).first()[0] or 0
+    return blocks.repartition(1 + stored // READ_BYTES).mapInArrow(lambda batches: _read(batches, folder), _CAPTURE)
 
 
 def read_archives(directory: DataFrame, folder: str) -> DataFrame:
@@ -177,38 +237,25 @@ def read_archives(directory: DataFrame, folder: str) -> DataFrame:
 
     Size and digest are those of the full payload also for a revisit, whose own payload is null.
     """
-    return directory.repartition("archive", "index_at").mapInArrow(lambda batches: _read_all(batches, folder), _CAPTURE)
-
-
-def _find(batches: Iterator[pa.RecordBatch], folder: str, keys: list[str]) -> Iterator[pa.RecordBatch]:
-    store, path = _open(folder)
-    for batch in batches:
-        for block in batch.to_pylist():
-            wanted = keys[bisect_left(keys, block["first_key"]) : bisect_right(keys, block["last_key"])]
-            if not wanted:
-                continue
-            lines = _index_lines(store, path, block)
-            found = []
-            with store.open_input_file(f"{path}/{block['archive']}.warc.gz") as archive:
-                for key in wanted:
-                    for _, at, size in lines[bisect_left(lines, key, key=lambda x: x[0]) : bisect_right(lines, key, key=lambda x: x[0])]:
-                        archive.seek(at)
-                        found.append(_parse(gzip.decompress(archive.read(size))))
-            yield _captures(found)
+    return _read_blocks(directory.select("archive", "index_at", "index_bytes", "record_bytes", F.lit(None).cast("array<string>").alias("keys")), folder)
 
 
-def find_captures(directory: DataFrame, folder: str, urls: list[str]) -> DataFrame:
-    """The captures of some URLs, with the columns of :func:`read_archives`.
+def find_captures(directory: DataFrame, folder: str, urls: DataFrame) -> DataFrame:
+    """The captures of the URLs in the column ``url`` of ``urls``, with the columns of :func:`read_archives`.
 
-    The wanted URLs are sent to every task, so this is for a list that fits in memory.
+    URLs are equal here if their keys are (see :func:`url_key`); a null stands for pages without a
+    URL. Each capture is returned once, however often its URL is asked for; URLs without a capture
+    and empty archives give no rows. Every task gets one row for each archive file, with its first
+    and last key. A URL with very many captures is looked up once, and its blocks are read by many tasks.
     """
-    rows = directory.sparkSession.createDataFrame([(x,) for x in urls], "url string")
-    keys = sorted({r.key for r in rows.select(url_key(F.col("url")).alias("key")).collect()}, key=lambda x: x)
-    return directory.mapInArrow(lambda batches: _find(batches, folder, keys), _CAPTURE)
+    archives = directory.groupBy("archive").agg(F.min("first_key").alias("first_key"), F.max("last_key").alias("last_key"))
+    fences = sorted((tuple(r) for r in archives.collect()), key=lambda r: (r[1], r[2]))
+    keys = urls.select(url_key(F.col("url").cast("string")).alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
+    return _read_blocks(written(keys.mapInArrow(lambda batches: _locate(batches, folder, fences), _WANTED), "wanted-blocks"), folder)
 
 
 def archived_pages_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages to WARC archives and report what reading the archives back returns."""
+    """Write all pages to WARC archives and report what looking up their URLs there returns."""
     folder = new_scratch_path(spark, "archives")
-    directory = write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
-    return read_archives(directory, folder).drop("payload", "url")
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return find_captures(write_archives(pages, folder), folder, pages).drop("payload", "url")

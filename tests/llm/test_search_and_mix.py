@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from incidentlens.llm.benchmark_overlap import benchmark_overlap
 from incidentlens.llm.license_notices import license_notices
@@ -67,3 +68,18 @@ def test_mix_is_near_its_targets_and_repeatable(docs):
     for target in {r.target for r in rows}:
         assert abs(sum(r.taken for r in rows if r.target == target) - target) <= 5
     assert all(r.taken in (0, r.size, 2 * r.size) for r in rows)
+
+
+def test_documents_are_chosen_as_often_as_expected(docs):
+    # 1,200 equal sources are as good as 400 seeds for each of the three weights.
+    sizes = [1, 5, 20, 60, 200] * 8
+    table = docs(*((1000 * s + k, "word " * n, f"{s:04}") for s in range(1200) for k, n in enumerate(sizes)))
+    chosen: dict = {}
+    for r in mix_sources(table, preference=F.length("text") / 1000).collect():
+        chosen.setdefault((round(r.target), r.size), []).append((r.copies, r.expected))
+    assert len(chosen) == 15
+    for (target, size), found in chosen.items():
+        copies, expected = (sum(x) / len(found) for x in zip(*found))
+        assert copies == pytest.approx(expected, abs=0.05)
+    odds = [chosen[min(chosen)[0], n][0][1] for n in (1, 5, 20, 60, 200)]
+    assert odds == sorted(odds) and odds[-1] > 1.1 * odds[0]
