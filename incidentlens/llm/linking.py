@@ -106,14 +106,15 @@ def _pairs_by_rare_shingles(items: DataFrame, sets: DataFrame, min_similarity: i
     return met(x.where("x.component != x.main"), y).union(met(x.where("x.component = x.main"), y.where("y.component != y.main")))
 
 
-def link_by_stars(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], sets_of: Callable[[DataFrame], DataFrame], min_similarity: int) -> DataFrame:
+def link_by_stars(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], sets_of: Callable[[DataFrame], DataFrame], min_similarity: int, small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """(item, component) for the items that share buckets and are confirmed to be similar.
 
     ``members`` comes from :func:`shared_buckets`. First the smallest item of each bucket is compared
     with the others, which links most groups with few candidates. Buckets whose other items still
     belong to several components get their next item as the new centre, for as long as that links
     more than one in a hundred candidates. What is left apart then is seldom similar. All pairs of
-    small buckets are compared, and a join on rare shingles finds the similar ones of large buckets. So no similar pair that shares a bucket is missed.
+    buckets of up to ``small_bucket`` items are compared, and a join on rare shingles finds the similar
+    ones of larger buckets. So no similar pair that shares a bucket is missed.
 
     ``confirmed`` gets pairs (a, b) and returns those that are truly similar, by at least
     ``min_similarity`` percent of their shingles; ``sets_of`` gets items and returns (item, shingles).
@@ -134,8 +135,8 @@ def link_by_stars(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame
         unsettled = _unsettled(rows.select("key", "item"), components)
         if 100 * linked <= pairs.count():
             break
-    pairs = _pairs_in_small_buckets(unsettled.where(F.col("n") <= SMALL_BUCKET))
-    large = unsettled.where(F.col("n") > SMALL_BUCKET).select("item", "component").distinct()
+    pairs = _pairs_in_small_buckets(unsettled.where(F.col("n") <= small_bucket))
+    large = unsettled.where(F.col("n") > small_bucket).select("item", "component").distinct()
     if not large.isEmpty():
         pairs = pairs.union(_pairs_by_rare_shingles(large, sets_of(large.select("item")), min_similarity))
     found = written(confirmed(pairs.distinct()), "links")
