@@ -56,11 +56,13 @@ def _forecast_after(history: DataFrame, end: str) -> DataFrame:
     level = LATEST_YEAR_WEIGHT * latest + (1 - LATEST_YEAR_WEIGHT) * F.coalesce("before", latest)
     # A district without incidents in the whole latest year has stopped reporting.
     scaled = levels.select("borough", "end", F.when(latest > 0, level).otherwise(0.0).alias("level"))
-    ahead = scaled.select("*", F.explode(F.sequence(F.col("end") + 1, F.col("end") + HORIZON_MONTHS)).alias("mi"))
+    # Also districts without any month up to ``end`` get their forecasts, of 0.
+    ends = history.groupBy("borough").agg(F.max("last").alias("last")).select("borough", F.expr(end).alias("end"))
+    ahead = ends.join(scaled, ["borough", "end"], "left").select("*", F.explode(F.sequence(F.col("end") + 1, F.col("end") + HORIZON_MONTHS)).alias("mi"))
     joined = ahead.withColumn("month", F.col("mi") % 12).join(shape, ["borough", "month"], "left")
     return joined.select(
         "borough", F.floor(F.col("mi") / 12).cast("int").alias("year"), (F.col("mi") % 12 + 1).cast("int").alias("month"),
-        F.greatest(F.coalesce("usual", F.lit(0.0)) * F.col("level"), F.lit(0.0)).alias("forecast"),
+        F.greatest(F.coalesce(F.col("usual") * F.col("level"), F.lit(0.0)), F.lit(0.0)).alias("forecast"),
     )
 
 

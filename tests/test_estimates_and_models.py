@@ -95,3 +95,9 @@ def test_anomalies_match_hand_written_rows(spark):
         ("A2", 2018, 2): (60, 3.0, "area"),
         ("A3", 2018, 2): (90, (6 * 4 + 40 + 3 + 60) / 9, "type"),
     }
+
+
+def test_one_year_of_counts_still_gives_held_out_months(spark):
+    found = seasonal_models.monthly_count_forecast(synthetic_counts(spark, range(2018, 2019))).collect()
+    assert len(found) == 48
+    assert all(r.forecast == 0 for r in found if r.year == 2018) and all(r.forecast > 0 for r in found if r.year == 2019)
