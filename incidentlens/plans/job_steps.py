@@ -23,8 +23,8 @@ PREVIEW_ROWS = 6
 
 
 def export_counts_csv(counts: DataFrame, path: str) -> None:
-    """Write the seven fact columns as headed CSV files (one per task), labels unchanged."""
-    write_report_csv(counts.select(*LABEL_COLUMNS), path, single_file=False)
+    """Write the seven fact columns as headed, gzipped CSV files (one per task), labels unchanged."""
+    write_report_csv(counts.select(*LABEL_COLUMNS), path, single_file=False, compression="gzip")
 
 
 def csv_scan_inferred_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
