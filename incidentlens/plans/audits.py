@@ -140,20 +140,19 @@ def split_quarantine(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_quarantine(counts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted and quarantined rows in one pass; return both tables as written.
+    """Write accepted and quarantined rows under ``path``; return both tables as written.
 
-    The judged rows are written once, partitioned by outcome: ``outcome=accepted`` is the
-    accepted table (the input columns, unchanged) and ``outcome=quarantined`` the quarantine
-    (the input columns plus the reason). The counts are scanned a single time.
+    ``outcome=accepted`` is the accepted table (the input columns, unchanged) and
+    ``outcome=quarantined`` the quarantine (the input columns plus the reason). Each is written
+    by a scan of its own: one write of both would have to sort all rows by outcome.
     """
-    judged = with_quarantine_reason(counts).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
-    )
-    judged.write.partitionBy("outcome").parquet(path)
-    written = counts.sparkSession.read.schema(judged.schema).parquet(path)
-    accepted = written.where(F.col("outcome") == "accepted").select(*COUNT_NAMES)
-    quarantined = written.where(F.col("outcome") == "quarantined").select(*COUNT_NAMES, "reason")
-    return accepted, quarantined
+    accepted, quarantined = split_quarantine(counts)
+
+    def stored(rows: DataFrame, outcome: str) -> DataFrame:
+        rows.write.parquet(f"{path}/outcome={outcome}")
+        return counts.sparkSession.read.schema(rows.schema).parquet(f"{path}/outcome={outcome}")
+
+    return stored(accepted.select(*COUNT_NAMES), "accepted"), stored(quarantined.select(*COUNT_NAMES, "reason"), "quarantined")
 
 
 def duplicate_fact_rows_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
