@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentlens.plans.revisions import COUNT_KEY, COUNT_NAMES, keyed_revisions
+from incidentlens.plans.revisions import COUNT_KEY, COUNT_NAMES, keyed_revisions, with_corrections
 from incidentlens.session import new_scratch_path
 from incidentlens.sources.tables import Tables
 
@@ -30,8 +30,9 @@ def count_history(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     states = keyed_revisions(revisions).groupBy(*COUNT_KEY, "revised_at").agg(F.max(F.struct("revision_id", "value")).alias("w"))
     following = F.lead("revised_at").over(Window.partitionBy(*COUNT_KEY).orderBy("revised_at"))
     corrected = states.select(*COUNT_KEY, "w.value", F.col("revised_at").alias("loaded_at"), F.col("revised_at").alias("valid_from"), following.alias("valid_to")).where("value is not null")
-    first = states.groupBy(*COUNT_KEY).agg(F.min("revised_at").alias("valid_to"))
-    loaded = counts.join(first, COUNT_KEY, "left").withColumn("valid_from", F.col("loaded_at")).where("valid_to is null or valid_from < valid_to")
+    first = states.groupBy(*COUNT_KEY).agg(F.min("revised_at").alias("correction"))
+    ended = with_corrections(counts, first).withColumnRenamed("correction", "valid_to")
+    loaded = ended.withColumn("valid_from", F.col("loaded_at")).where("valid_to is null or valid_from < valid_to")
     names = [*COUNT_NAMES, "valid_from", "valid_to"]
     return loaded.select(*names).union(corrected.select(*names))
 
