@@ -1,0 +1,31 @@
+"""A bitmap of a fixed size that tells which rows may have a match, before any are shuffled.
+
+Where few rows of a large table match, a lookup would still move all of them between tasks. The
+bitmap is broadcast instead, and rows without a mark can stay where they are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Bits to mark keys with, 16 MB in all.
+MARKS = 2**27
+
+
+def _marks(found: DataFrame, slot: Column) -> DataFrame:
+    """(marks_no, marks): bits for the slots of ``found``, 64 words of 64 bits in a row."""
+    words = found.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+    held = words.groupBy(F.expr("word div 64").alias("marks_no")).agg(F.map_from_entries(F.collect_list(F.expr("struct(word % 64, bits)"))).alias("held"))
+    return held.select("marks_no", F.expr("transform(sequence(0L, 63L), at -> coalesce(try_element_at(held, at), 0L))").alias("marks"))
+
+
+def with_marks(rows: DataFrame, found: DataFrame, slot: Column) -> DataFrame:
+    """``rows`` with the column ``marked``, false only where no row of ``found`` has the same ``slot``.
+
+    ``slot`` is a hash of the columns to match, from 0 to below :data:`MARKS`. Different keys can share a
+    slot, so marked rows still have to be looked up.
+    """
+    beside = rows.withColumn("slot", slot).withColumn("marks_no", F.expr("slot div 4096"))
+    marked = F.expr("marks is not null and getbit(get(marks, cast(slot div 64 % 64 as int)), cast(slot % 64 as int)) = 1")
+    return beside.join(F.broadcast(_marks(found, slot)), "marks_no", "left").select(*rows.columns, marked.alias("marked"))

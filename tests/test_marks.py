@@ -1,0 +1,19 @@
+"""Rows without a match are told apart before any are shuffled."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from incidentlens.operators.marks import MARKS, with_marks
+
+
+def test_all_matches_and_hardly_any_other_rows_are_marked(spark):
+    slot = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    marked = with_marks(spark.range(100_000), spark.range(0, 100_000, 1000), slot).where("marked")
+    found = {r.id for r in marked.collect()}
+    assert found >= set(range(0, 100_000, 1000)) and len(found) < 110
+
+
+def test_without_anything_to_match_no_row_is_marked(spark):
+    slot = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    assert [r.marked for r in with_marks(spark.range(3), spark.range(0), slot).collect()] == [False] * 3
