@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from incidentlens.functions.columns import month_index
 from incidentlens.operators.calendar import valid_calendar_rows
 from incidentlens.plans.audits import split_quarantine
-from incidentlens.plans.cleaning import canonical_labels, clean_counts, with_canonical_labels
+from incidentlens.plans.cleaning import canonical_labels, coded_counts, each_once, with_canonical_labels
+from incidentlens.session import new_scratch_path
 from incidentlens.sources.tables import Tables
 
 HORIZON_MONTHS = 12
@@ -89,25 +90,39 @@ def area_count_anomalies(counts: DataFrame) -> DataFrame:
     counts of the type; failing that, of other areas' counts of the type. ``basis`` tells which.
     The count itself is never in its baseline, and only a type's single count has none.
     """
-    clean = clean_counts(split_quarantine(counts)[0])
-    observed = clean.groupBy(*AREA_TYPE, "year", "month").agg(F.sum("value").alias("value"))
-    season, area = Window.partitionBy(*AREA_TYPE, "month"), Window.partitionBy(*AREA_TYPE)
+    spark = counts.sparkSession
+    coded, codes = coded_counts(split_quarantine(counts)[0])
+    # The smallest number of an offence type's labels stands for the type.
+    offences = codes.withColumn("offence", F.min("labels").over(Window.partitionBy("major_category", "minor_category")))
+    clean = each_once(coded.join(F.broadcast(offences.select("labels", "offence")), "labels"), "offence")
+    # All windows go by the order that the clean rows have. The rows of one month and year are peers.
+    area, season = Window.partitionBy("lsoa_code", "offence"), Window.partitionBy("lsoa_code", "offence", "month")
+    in_order = area.orderBy("month", "year")
+    observed = clean.select(
+        "lsoa_code", "offence", "year", "month", F.sum("value").over(in_order.rangeBetween(Window.currentRow, Window.currentRow)).alias("value"),
+        (F.rank().over(in_order) == F.row_number().over(in_order)).alias("is_first_row"),
+    ).where("is_first_row")
     compared = observed.select(
         "*",
         F.count("*").over(season).alias("in_season"), F.sum("value").over(season).alias("of_season"),
         F.count("*").over(area).alias("in_area"), F.sum("value").over(area).alias("of_area"),
+        (month_index("year", "month") == F.min(month_index("year", "month")).over(area)).alias("is_first"),
     )
-    types = observed.groupBy("major_category", "minor_category").agg(F.count("*").alias("in_type"), F.sum("value").alias("of_type"))
-    judged = compared.join(types, ["major_category", "minor_category"])
 
     def others(level: str) -> Column:
         return F.try_divide(F.col(f"of_{level}") - F.col("value"), F.col(f"in_{level}") - 1)
 
+    high = F.col("value") > F.col("baseline") + FLAG_DEVIATIONS * F.sqrt(F.col("baseline") + 1)
+    judged = compared.withColumn("baseline", F.coalesce(others("season"), others("area")))
+    # One count of each area and type goes along for the sums of the types, so all counts are gone through once.
+    kept = judged.where(high | F.col("baseline").isNull() | F.col("is_first"))
+    path = new_scratch_path(spark, "judged_counts")
+    kept.join(F.broadcast(offences.where("labels = offence").select("offence", *AREA_TYPE[1:])), "offence").write.parquet(path)
+    stored = spark.read.parquet(path)
+    types = stored.where("is_first").groupBy(*AREA_TYPE[1:]).agg(F.sum("in_area").alias("in_type"), F.sum("of_area").alias("of_type"))
     basis = F.when(F.col("in_season") > 1, "month").when(F.col("in_area") > 1, "area").otherwise("type")
-    found = judged.withColumn("baseline", F.coalesce(others("season"), others("area"), others("type"))).withColumn("basis", basis)
-    return found.where(F.col("value") > F.col("baseline") + FLAG_DEVIATIONS * F.sqrt(F.col("baseline") + 1)).select(
-        *AREA_TYPE, "year", "month", "value", "baseline", "basis"
-    )
+    found = stored.join(types, AREA_TYPE[1:]).withColumn("baseline", F.coalesce("baseline", others("type"))).withColumn("basis", basis)
+    return found.where(high).select(*AREA_TYPE, "year", "month", "value", "baseline", "basis")
 
 
 def monthly_count_forecast_from_dir(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,13 @@ def test_anomalies_match_hand_written_rows(spark):
     }
 
 
+def test_anomalies_go_through_the_counts_once(spark):
+    rows = [(f"A{area}", "North", "Theft", "Shop", 900 if area == 3 else 1, 2018, 2, None) for area in range(40)]
+    found = seasonal_models.area_count_anomalies(spark.createDataFrame(rows, COUNT_DDL))
+    assert [(r.lsoa_code, r.baseline, r.basis) for r in found.collect()] == [("A3", 1.0, "type")]
+    assert "RepartitionByExpression" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_one_year_of_counts_still_gives_held_out_months(spark):
     found = seasonal_models.monthly_count_forecast(synthetic_counts(spark, range(2018, 2019))).collect()
     assert len(found) == 48
